@@ -98,50 +98,62 @@ def needs_municipality(category: Column) -> Column:
     return category.isin(*MUNICIPAL_CATEGORIES)
 
 
+def normalize_pattern(text: Column) -> Column:
+    """Trim Unicode white space at both ends, then upper-case."""
+    return F.upper(F.regexp_replace(text, rf"\A{_UNICODE_WS}+|{_UNICODE_WS}+\z", ""))
+
+
+# The forms EV6 S3D1, EV6 S3 and EV6 as one pattern with optional section / subsection.
+_FORM = rf"\A([A-Z])([A-Z])([0-9]+)(?:{_ASCII_WS}*S([0-9]+)(?:D([0-9]+))?)?\z"
+
+
+def _let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` (a one-element ``transform``), so that a
+    sub-result used many times is neither recomputed nor copied into generated code."""
+    return F.get(F.transform(F.array(value), body), 0)
+
+
 def key_parse(text: Column) -> Column:
-    """Parse free text into a partial key struct; null parts when invalid.
+    """Parse free text into a struct of ``valid`` and the five key parts.
 
     Trims Unicode white space and upper-cases. Exactly five tokens split on ASCII white space
     form ``E V 6 3 1`` (numbers with optional sign, digits of any script). Otherwise the whole
     text must be ``EV6 S3D1``, ``EV6 S3`` or ``EV6`` (ASCII digits, optional white space before
-    ``S``). Numbers must fit 32 bits and the letters must be a category and a phase.
+    ``S``). Numbers must fit 32 bits and the letters must be a category and a phase; invalid
+    rows have null parts, shorter forms null section / subsection.
     """
-    trimmed = F.regexp_replace(text, rf"\A{_UNICODE_WS}+|{_UNICODE_WS}+\z", "")
-    u = F.upper(trimmed)
-    toks = F.split(u, _ASCII_WS + "+")
-    five = F.size(toks) == 5
-    t_cat = F.get(toks, 0)
-    t_ph = F.get(toks, 1)
-    tok_cat = F.when(t_cat.isin(*CATEGORY_ORDER), t_cat)
-    tok_ph = F.when(t_ph.isin(*PHASE_ORDER), t_ph)
-
-    # The forms EV6 S3D1, EV6 S3 and EV6 as one pattern with optional section / subsection.
-    form = rf"\A([A-Z])([A-Z])([0-9]+)(?:{_ASCII_WS}*S([0-9]+)(?:D([0-9]+))?)?\z"
-    matched = u.rlike(form)
-
-    def g(i: int) -> Column:
-        return F.regexp_extract(u, form, i)
-    is_full = matched & (g(5) != "")
-    is_sect = matched & (g(4) != "") & (g(5) == "")
-    r_cat = F.when(g(1).isin(*CATEGORY_ORDER), g(1))
-    r_ph = F.when(g(2).isin(*PHASE_ORDER), g(2))
-
-    cat = F.when(five, tok_cat).when(matched, r_cat)
-    ph = F.when(five, tok_ph).when(matched, r_ph)
-    rn = F.when(five, parse_int32(F.get(toks, 2))).when(matched, parse_int32(g(3), False))
-    sec = F.when(five, parse_int32(F.get(toks, 3))).when(is_full | is_sect, parse_int32(g(4), False))
-    sub = F.when(five, parse_int32(F.get(toks, 4))).when(is_full, parse_int32(g(5), False))
-    # Parts present in the matched form must all parse; absent section/subsection stay null.
-    sec_needed = five | is_full | is_sect
-    sub_needed = five | is_full
-    valid = (cat.isNotNull() & ph.isNotNull() & rn.isNotNull()
-             & (~sec_needed | sec.isNotNull()) & (~sub_needed | sub.isNotNull()))
-    valid = F.coalesce(valid, F.lit(False))
-
-    def w(x: Column) -> Column:
-        return F.when(valid, x)
-    return F.struct(valid.alias("valid"), w(cat).alias("category"), w(ph).alias("phase"),
-                    w(rn).alias("road_number"), w(sec).alias("section"), w(sub).alias("subsection"))
+    def scan(u: Column) -> Column:
+        return F.struct(F.split(u, _ASCII_WS + "+").alias("toks"), u.rlike(_FORM).alias("m"),
+                        *[F.regexp_extract(u, _FORM, i).alias(f"g{i}") for i in range(1, 6)])
+
+    def parts(r: Column) -> Column:
+        toks, m = r["toks"], r["m"]
+        five = F.size(toks) == 5
+        is_full = m & (r["g5"] != "")
+        is_sect = m & (r["g4"] != "") & (r["g5"] == "")
+        t0, t1, g1, g2 = F.get(toks, 0), F.get(toks, 1), r["g1"], r["g2"]
+        return F.struct(
+            (five | is_full | is_sect).alias("need_s"), (five | is_full).alias("need_d"),
+            F.when(five, F.when(t0.isin(*CATEGORY_ORDER), t0))
+             .when(m, F.when(g1.isin(*CATEGORY_ORDER), g1)).alias("c"),
+            F.when(five, F.when(t1.isin(*PHASE_ORDER), t1))
+             .when(m, F.when(g2.isin(*PHASE_ORDER), g2)).alias("p"),
+            F.when(five, parse_int32(F.get(toks, 2))).when(m, parse_int32(r["g3"], False)).alias("n"),
+            F.when(five, parse_int32(F.get(toks, 3)))
+             .when(is_full | is_sect, parse_int32(r["g4"], False)).alias("s"),
+            F.when(five, parse_int32(F.get(toks, 4))).when(is_full, parse_int32(r["g5"], False)).alias("d"))
+
+    def result(q: Column) -> Column:
+        valid = F.coalesce(q["c"].isNotNull() & q["p"].isNotNull() & q["n"].isNotNull()
+                           & (~q["need_s"] | q["s"].isNotNull()) & (~q["need_d"] | q["d"].isNotNull()),
+                           F.lit(False))
+
+        def w(c: str) -> Column:
+            return F.when(valid, q[c])
+        return F.struct(valid.alias("valid"), w("c").alias("category"), w("p").alias("phase"),
+                        w("n").alias("road_number"), w("s").alias("section"), w("d").alias("subsection"))
+
+    return _let(normalize_pattern(text), lambda u: _let(scan(u), lambda r: _let(parts(r), result)))
 
 
 def key_parse_strict(text: Column) -> Column:
