@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from .expressions import let
 from .numbers import parse_int32
 
 # Category letters in key order, and the enum code of each (property 11276).
@@ -107,12 +108,6 @@ def normalize_pattern(text: Column) -> Column:
 _FORM = rf"\A([A-Z])([A-Z])([0-9]+)(?:{_ASCII_WS}*S([0-9]+)(?:D([0-9]+))?)?\z"
 
 
-def _let(value: Column, body) -> Column:
-    """Evaluate ``value`` once and pass it to ``body`` (a one-element ``transform``), so that a
-    sub-result used many times is neither recomputed nor copied into generated code."""
-    return F.get(F.transform(F.array(value), body), 0)
-
-
 def key_parse(text: Column) -> Column:
     """Parse free text into a struct of ``valid`` and the five key parts.
 
@@ -153,7 +148,7 @@ def key_parse(text: Column) -> Column:
         return F.struct(valid.alias("valid"), w("c").alias("category"), w("p").alias("phase"),
                         w("n").alias("road_number"), w("s").alias("section"), w("d").alias("subsection"))
 
-    return _let(normalize_pattern(text), lambda u: _let(scan(u), lambda r: _let(parts(r), result)))
+    return let(normalize_pattern(text), lambda u: let(scan(u), lambda r: let(parts(r), result)))
 
 
 def key_parse_strict(text: Column) -> Column:

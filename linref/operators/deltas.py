@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.expressions import let
 from ..functions.numbers import parse_int32
 from ..schemas import DELTA_JSON
 
@@ -46,28 +47,33 @@ def decode_deltas(records: DataFrame, value: str = "value") -> DataFrame:
     A record decodes when its value is exactly one complete JSON object holding ``before`` and
     ``after`` (each null or a complete object). Unknown fields are ignored. Rejected records keep
     their reason and get null objects. A pure projection: no shuffle.
+
+    The JSON is parsed once per record: the checks and the typed objects are built from one
+    bound parse result, which later operators reference rather than re-parse.
     """
     v = F.col(value)
-    # One complete JSON object: wrapped in brackets it must be a one-element array (this
-    # rejects cut-short text and trailing content), and it must be an object.
-    is_object = v.rlike(r"\A\s*\{[\s\S]*\}\s*\z")
-    single = F.json_array_length(F.concat(F.lit("["), v, F.lit("]"))) == 1
-    top_keys = F.json_object_keys(v)
-    parsed = F.from_json(v, DELTA_JSON)
-    has_sides = F.array_contains(top_keys, "before") & F.array_contains(top_keys, "after")
-    reason = (F.when(v.isNull(), F.lit(NULL_VALUE))
-              .when(v.rlike(r"\A\p{javaWhitespace}*\z"), F.lit(EMPTY_VALUE))
-              .when(~F.coalesce(is_object & single, F.lit(False)), F.lit(MALFORMED))
-              .when(~F.coalesce(has_sides, F.lit(False)), F.lit(MISSING_FIELD))
-              .when(~(_object_complete(F.col("_d.before")) & _object_complete(F.col("_d.after"))),
-                    F.lit(MISSING_FIELD)))
-    out = (records
-           .withColumn("_d", parsed)
-           .withColumn("reason", reason)
-           .withColumn("before", F.when(F.col("reason").isNull(), _typed_object(F.col("_d.before"))))
-           .withColumn("after", F.when(F.col("reason").isNull(), _typed_object(F.col("_d.after"))))
-           .drop("_d", value))
-    return out
+
+    def decode(r: Column) -> Column:
+        text, d = r["v"], r["d"]
+        # One complete JSON object: wrapped in brackets it must be a one-element array (this
+        # rejects cut-short text and trailing content), and it must be an object.
+        is_object = text.rlike(r"\A\s*\{[\s\S]*\}\s*\z")
+        single = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+        top_keys = F.json_object_keys(text)
+        has_sides = F.array_contains(top_keys, "before") & F.array_contains(top_keys, "after")
+        reason = (F.when(text.isNull(), F.lit(NULL_VALUE))
+                  .when(text.rlike(r"\A\p{javaWhitespace}*\z"), F.lit(EMPTY_VALUE))
+                  .when(~F.coalesce(is_object & single, F.lit(False)), F.lit(MALFORMED))
+                  .when(~F.coalesce(has_sides, F.lit(False)), F.lit(MISSING_FIELD))
+                  .when(~(_object_complete(d["before"]) & _object_complete(d["after"])), F.lit(MISSING_FIELD)))
+        return let(reason, lambda why: F.struct(
+            why.alias("reason"),
+            F.when(why.isNull(), _typed_object(d["before"])).alias("before"),
+            F.when(why.isNull(), _typed_object(d["after"])).alias("after")))
+
+    parsed = F.struct(v.alias("v"), F.from_json(v, DELTA_JSON).alias("d"))
+    return (records.withColumn("_dec", let(parsed, decode))
+            .select(*[c for c in records.columns if c != value], "_dec.reason", "_dec.before", "_dec.after"))
 
 
 def distinct_records(records: DataFrame, partitions: int | None = None) -> DataFrame:

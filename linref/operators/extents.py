@@ -21,28 +21,47 @@ def props_key(props: Column) -> Column:
     return F.array_sort(F.map_entries(props))
 
 
-def _extents_of(obj: Column, extra: dict[str, Column], keep) -> Column:
-    """Array of extent structs of an object's placements (empty for a null object)."""
-    pk = props_key(obj["props"])
-
-    def one(p: Column, i: Column) -> Column:
-        fields = [c.alias(n) for n, c in extra.items()]
-        return F.struct(*fields, keep(p, i).alias("_keep"), i.cast("int").alias("placement_index"),
-                        p["link_id"].alias("link_id"), p["start_pos"].alias("start_pos"),
-                        p["end_pos"].alias("end_pos"), obj["object_id"].alias("object_id"),
-                        obj["type_id"].alias("type_id"), pk.alias("props_key"))
-    return F.coalesce(F.transform(obj["placements"], one), F.array())
+def _by_index(deltas: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per placement index of a delta: before's and after's placement at that index
+    (either may be null), with each side's object fields and sorted property entries computed
+    once per record. Plain projections and one ``posexplode``: all in generated code."""
+    b, a = F.col("before"), F.col("after")
+    empty = F.array().cast("array<struct<link_id:bigint,start_pos:double,end_pos:double>>")
+    per_record = deltas.select(
+        *keys,
+        b["object_id"].alias("_bo"), b["type_id"].alias("_bt"), props_key(b["props"]).alias("_bk"),
+        a["object_id"].alias("_ao"), a["type_id"].alias("_at"), props_key(a["props"]).alias("_ak"),
+        F.arrays_zip(F.coalesce(b["placements"], empty).alias("b"),
+                     F.coalesce(a["placements"], empty).alias("a")).alias("_z"))
+    same = F.coalesce(F.col("_bo").eqNullSafe(F.col("_ao")) & F.col("_bt").eqNullSafe(F.col("_at"))
+                      & F.col("_bk").eqNullSafe(F.col("_ak")), F.lit(False))
+    # The outer form keeps the optimizer from inferring a "non-empty array" filter and pushing
+    # it (and with it the JSON decoding) below the de-duplication shuffle; the row it yields for
+    # an empty array has null placements and produces no extent.
+    return (per_record.withColumn("_same", same)
+            .select(*keys, "_bo", "_bt", "_bk", "_ao", "_at", "_ak", "_same",
+                    F.posexplode_outer("_z").alias("placement_index", "_p"))
+            .withColumn("placement_index", F.col("placement_index").cast("int")))
+
+
+def _extent(side: str, flag: Column, flag_name: str) -> Column:
+    p = F.col(f"_p.{side}")
+    o, t, k = ("_bo", "_bt", "_bk") if side == "b" else ("_ao", "_at", "_ak")
+    return F.struct(flag.alias(flag_name), p["link_id"].alias("link_id"), p["start_pos"].alias("start_pos"),
+                    p["end_pos"].alias("end_pos"), F.col(o).alias("object_id"), F.col(t).alias("type_id"),
+                    F.col(k).alias("props_key"))
 
 
 def explode_extents(deltas: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """One row per placement of before and of after (side 'before' / 'after'), with its index
     and the object's properties. A pure projection plus explode; no shuffle."""
     keys = keys or ["topic", "partition", "offset"]
-    both = F.concat(
-        _extents_of(F.col("before"), {"side": F.lit("before")}, lambda p, i: F.lit(True)),
-        _extents_of(F.col("after"), {"side": F.lit("after")}, lambda p, i: F.lit(True)))
-    return (deltas.select(*keys, F.explode(both).alias("e"))
-            .select(*keys, "e.side", "e.placement_index", "e.link_id", "e.start_pos", "e.end_pos",
+    z = _by_index(deltas, keys)
+    both = F.array(F.when(F.col("_p.b").isNotNull(), _extent("b", F.lit("before"), "side")),
+                   F.when(F.col("_p.a").isNotNull(), _extent("a", F.lit("after"), "side")))
+    return (z.select(*keys, "placement_index", F.explode_outer(both).alias("e"))
+            .filter(F.col("e").isNotNull())
+            .select(*keys, "e.side", "placement_index", "e.link_id", "e.start_pos", "e.end_pos",
                     "e.object_id", "e.type_id", F.map_from_entries("e.props_key").alias("props")))
 
 
@@ -54,27 +73,16 @@ def extent_diff(deltas: DataFrame, keys: list[str] | None = None, with_props_key
     pure projection (no shuffle). A property edit re-emits every extent as removed and added.
     """
     keys = keys or ["topic", "partition", "offset"]
-    b, a = F.col("before"), F.col("after")
-    same_obj = F.coalesce(
-        b["object_id"].eqNullSafe(a["object_id"]) & b["type_id"].eqNullSafe(a["type_id"])
-        & props_key(b["props"]).eqNullSafe(props_key(a["props"])), F.lit(False))
-
-    def unchanged(other: Column):
-        def keep(p: Column, i: Column) -> Column:
-            q = F.get(other["placements"], i)
-            same = (q.isNotNull() & p["link_id"].eqNullSafe(q["link_id"])
-                    & p["start_pos"].eqNullSafe(q["start_pos"]) & p["end_pos"].eqNullSafe(q["end_pos"]))
-            return ~(same_obj & F.coalesce(same, F.lit(False)))
-        return keep
-
-    removed = _extents_of(b, {"removed": F.lit(True)}, unchanged(a))
-    added = _extents_of(a, {"removed": F.lit(False)}, unchanged(b))
-    changes = F.filter(F.concat(removed, added), lambda e: e["_keep"])
-    cols = ["e.removed", "e.link_id", "e.type_id", "e.object_id", "e.placement_index",
-            "e.start_pos", "e.end_pos"]
-    out = deltas.select(*keys, F.explode(changes).alias("e")).select(
-        *keys, *cols, F.map_from_entries("e.props_key").alias("props"),
-        *(["e.props_key"] if with_props_key else []))
+    z = _by_index(deltas, keys)
+    pb, pa = F.col("_p.b"), F.col("_p.a")
+    unchanged = F.col("_same") & F.coalesce(pb.eqNullSafe(pa) & pb.isNotNull(), F.lit(False))
+    both = F.array(F.when(pb.isNotNull() & ~unchanged, _extent("b", F.lit(True), "removed")),
+                   F.when(pa.isNotNull() & ~unchanged, _extent("a", F.lit(False), "removed")))
+    out = (z.select(*keys, "placement_index", F.explode_outer(both).alias("e"))
+           .filter(F.col("e").isNotNull())
+           .select(*keys, "e.removed", "e.link_id", "e.type_id", "e.object_id", "placement_index",
+                   "e.start_pos", "e.end_pos", F.map_from_entries("e.props_key").alias("props"),
+                   *(["e.props_key"] if with_props_key else [])))
     return out
 
 

@@ -37,8 +37,9 @@ def index_pipeline(records: DataFrame, stage: bool = False) -> IndexBuild:
     overlap join's branches scan that table instead of re-decoding the feed.
     """
     decoded = delta_source(records)
-    good, rejects = split_rejects(decoded)
-    folded = fold_extents(extent_diff(good, with_props_key=True))
+    _, rejects = split_rejects(decoded)
+    # Rejected records carry null objects and so give no extents; no filter is needed first.
+    folded = fold_extents(extent_diff(decoded, with_props_key=True))
     if stage:
         folded = stage_table(folded, "extent-state")
     live = live_extents(folded)
@@ -48,8 +49,7 @@ def index_pipeline(records: DataFrame, stage: bool = False) -> IndexBuild:
 
 def live_extents_of(records: DataFrame) -> DataFrame:
     """Live road-system and section extents of a delta feed (with ``props_key``)."""
-    good, _ = split_rejects(delta_source(records))
-    return live_extents(fold_extents(extent_diff(good, with_props_key=True)))
+    return live_extents(fold_extents(extent_diff(delta_source(records), with_props_key=True)))
 
 
 def link_references_of(records: DataFrame) -> DataFrame:
