@@ -219,6 +219,12 @@ def event_rejects(converted: DataFrame) -> DataFrame:
             .select("event_id", "object_id", "type_id", "event_kind", "reason"))
 
 
+def event_scan(events: DataFrame, type_id: int, after_event: int | None = None) -> DataFrame:
+    """One type's events after an event cursor (exclusive); both filters reach the Parquet scan."""
+    ev = events.filter(F.col("type_id") == type_id)
+    return ev if after_event is None else ev.filter(F.col("event_id") > F.lit(after_event))
+
+
 def event_head(events: DataFrame) -> DataFrame:
     """Per object type: the largest event id (the hand-over point) and the distinct event count."""
     return (events.groupBy("type_id")

@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.keys import KEY_PARTS, key_format
-from ..operators.deltas import delta_source, split_rejects
+from ..operators.deltas import delta_source
 from ..operators.extents import IDENTITY, extent_diff
 from ..operators.references import build_index, extents_with_key_parts, overlap_join
 from ..schemas import ROAD_SYSTEM_TYPE, SECTION_TYPE
+from ..session import stage_table
 
 
 def extent_live_intervals(records: DataFrame) -> DataFrame:
@@ -25,8 +26,7 @@ def extent_live_intervals(records: DataFrame) -> DataFrame:
 
     Windows are per extent identity and hold one row per day on which it changed.
     """
-    good, _ = split_rejects(delta_source(records))
-    diff = (extent_diff(good, keys=["topic", "partition", "offset", "record_time"], with_props_key=True)
+    diff = (extent_diff(delta_source(records), keys=["topic", "partition", "offset", "record_time"], with_props_key=True)
             .filter(F.col("type_id").isin(ROAD_SYSTEM_TYPE, SECTION_TYPE)))
     code = F.col("offset") * 2 + F.when(F.col("removed"), 0).otherwise(1)
     daily = (diff.withColumn("day", F.to_date("record_time"))
@@ -45,7 +45,7 @@ def extent_live_intervals(records: DataFrame) -> DataFrame:
 def daily_reference_index(records: DataFrame) -> DataFrame:
     """Every key that existed at the end of some day, with its links over the whole feed;
     keys whose links are all gone stay with an empty list and a count of 0."""
-    pairs = _interval_pairs(extent_live_intervals(records))
+    pairs = _interval_pairs(stage_table(extent_live_intervals(records), "live-intervals"))
     # Spans are [from, to) in days, a null end is open; ``least`` skips nulls.
     end = F.coalesce(F.least("l_to", "r_to"), F.lit("9999-12-31").cast("date"))
     ever = pairs.filter(F.greatest("l_from", "r_from") < end).select(*KEY_PARTS).distinct()

@@ -47,9 +47,14 @@ def index_pipeline(records: DataFrame, stage: bool = False) -> IndexBuild:
     return IndexBuild(decoded, rejects, folded, live, refs, pair_rejects, build_index(refs))
 
 
-def live_extents_of(records: DataFrame) -> DataFrame:
-    """Live road-system and section extents of a delta feed (with ``props_key``)."""
-    return live_extents(fold_extents(extent_diff(delta_source(records), with_props_key=True)))
+def live_extents_of(records: DataFrame, stage: bool = True) -> DataFrame:
+    """Live road-system and section extents of a delta feed (with ``props_key``).
+
+    With ``stage`` (the default) the folded state is written to the checkpoint folder once, so
+    the several branches of a later overlap join scan it instead of decoding the feed again.
+    """
+    folded = fold_extents(extent_diff(delta_source(records), with_props_key=True))
+    return live_extents(stage_table(folded, "extent-state") if stage else folded)
 
 
 def link_references_of(records: DataFrame) -> DataFrame:
