@@ -17,6 +17,9 @@ MISSING_FIELD = "missing_field"
 
 RECORD_KEY = ["topic", "partition", "offset"]
 
+# Non-numeric number tokens (NaN, Infinity, INF with an optional sign) in value position.
+_NON_NUMERIC = r"([:\[,]\s*)(?:[+-]?(?:Infinity|INF)|NaN)(?=\s*[,\]}])"
+
 
 def _object_complete(o: Column) -> Column:
     """True when a decoded object has all four fields, every placement all three, and every
@@ -55,11 +58,14 @@ def decode_deltas(records: DataFrame, value: str = "value") -> DataFrame:
 
     def decode(r: Column) -> Column:
         text, d = r["v"], r["d"]
+        # The structure checks reject NaN / Infinity number tokens, which the parser accepts;
+        # they see a copy with such tokens replaced by 0 (inside a string the copy is still a string).
+        checked = F.regexp_replace(text, _NON_NUMERIC, "$1 0")
         # One complete JSON object: wrapped in brackets it must be a one-element array (this
         # rejects cut-short text and trailing content), and it must be an object.
         is_object = text.rlike(r"\A\s*\{[\s\S]*\}\s*\z")
-        single = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-        top_keys = F.json_object_keys(text)
+        single = F.json_array_length(F.concat(F.lit("["), checked, F.lit("]"))) == 1
+        top_keys = F.json_object_keys(checked)
         has_sides = F.array_contains(top_keys, "before") & F.array_contains(top_keys, "after")
         reason = (F.when(text.isNull(), F.lit(NULL_VALUE))
                   .when(text.rlike(r"\A\p{javaWhitespace}*\z"), F.lit(EMPTY_VALUE))

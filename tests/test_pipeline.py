@@ -101,6 +101,8 @@ def test_late_lower_offset_cannot_revive(spark):
     ('{"before":null,"after":{"object_id":1,"type_id":915,"props":{}}}', "missing_field"),
     ('{"before":null,"after":{"object_id":1,"type_id":915,"props":{"x":"1"},"placements":[]}}', "missing_field"),
     ('{"before":null,"after":null,"extra":1}', None),
+    ('{"before":null,"after":{"object_id":1,"type_id":915,"props":{"1":"NaN"},'
+     '"placements":[{"link_id":1,"start_pos":NaN,"end_pos":-Infinity}]}}', None),
 ])
 def test_decode_reasons(spark, value, reason):
     from linref.schemas import DELTA_RECORD
