@@ -35,4 +35,4 @@ def utf8(column: pa.Array) -> list[bytes]:
 
 def bound_batches(spark) -> None:
     """Let Spark hand over Arrow batches of a bounded number of bytes, however long the texts are."""
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(16 << 20))
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(8 << 20))

@@ -24,9 +24,9 @@ _TO_SPACE = bytes.maketrans(b"\t\n\x0b\x0c\r", b"     ")
 #: First bytes of the white space characters beyond ASCII.
 _WIDE_SPACE = (b"\xc2\x85", b"\xc2\xa0", b"\xe1\x9a\x80", b"\xe2\x80", b"\xe2\x81\x9f", b"\xe3\x80\x80")
 #: Different words that a task remembers between batches.
-MEMORY_WORDS = 1_000_000
+MEMORY_WORDS = 500_000
 #: Bytes of text whose new words are replayed together; a merge costs the same for few places as for many.
-REPLAY_BYTES = 16 << 20
+REPLAY_BYTES = 8 << 20
 
 
 class Vocabulary:

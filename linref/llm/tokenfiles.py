@@ -31,7 +31,7 @@ DICTIONARY_BYTES = 64 << 10
 #: Payload of a block, unless one document alone is longer.
 BLOCK_BYTES = 1 << 20
 #: Different words whose ids a task remembers between batches.
-MEMORY_WORDS = 1_000_000
+MEMORY_WORDS = 600_000
 BLOCK_SCHEMA = ("part int, start bigint, first_id bigint, last_id bigint, dictionary_hash bigint, doc_ids array<bigint>, "
                 "counts array<int>, offsets array<int>, payload binary")
 
