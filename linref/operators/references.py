@@ -65,28 +65,19 @@ def reference_key(decoded: DataFrame) -> DataFrame:
 # Interval overlap join
 # ---------------------------------------------------------------------------------------------
 
-def _bin(x: Column, nbins: Column) -> Column:
-    """Bin of a position on [0, 1] (positions outside are clamped to the end bins)."""
-    clamped = F.least(F.greatest(x, F.lit(0.0)), F.lit(1.0))
-    return F.least(F.floor(clamped * nbins), nbins - 1).cast("int")
-
-
 def overlap_join(left: DataFrame, right: DataFrame, on: str = "link_id",
-                 start: str = "start_pos", end: str = "end_pos",
-                 hot_pairs: int = 1 << 16, hot_bins: int = 256) -> DataFrame:
+                 start: str = "start_pos", end: str = "end_pos", tile_pairs: int = 1 << 16) -> DataFrame:
     """Pairs of rows of ``left`` and ``right`` on the same ``on`` value whose intervals overlap:
     ``l.start < r.end AND r.start < l.end`` on exact doubles (touching ends do not overlap,
     reversed intervals are taken as written, NaN never overlaps).
 
     Output columns: ``on``, then ``l_<col>`` and ``r_<col>`` for every other column.
 
-    Plan: an equi-join on (``on``, bin) with the exact condition as a residual. Ordinary links
-    use a single bin. Links whose candidate pair count exceeds ``hot_pairs`` are split into
-    ``hot_bins`` position bins: each interval is replicated into the bins its hull covers and a
-    pair is kept only in the first bin both share, so the hot link's nested-loop work is spread
-    over many tasks instead of one, and each pair is produced once. Any overlapping pair has
-    intersecting hulls, so binning loses nothing. The hot-link table is one row per hot link;
-    adaptive execution broadcasts it when its measured size is small, else shuffles.
+    Plan: an equi-join with the exact condition as a residual. The pairs of each link are laid out as a square
+    of k x k tiles of about ``tile_pairs`` pairs, k = ceil(sqrt(pairs / tile_pairs)); it is 1 for all but busy
+    links. A left row is dealt by hash into one row of tiles and copied along it, a right row
+    likewise into a column. So each pair meets in one tile, and a busy link spreads over k x k
+    tasks wherever its intervals lie.
     """
     def clean(df: DataFrame) -> DataFrame:
         return df.filter(~F.isnan(F.col(start)) & ~F.isnan(F.col(end))
@@ -95,24 +86,19 @@ def overlap_join(left: DataFrame, right: DataFrame, on: str = "link_id",
     lft, rgt = clean(left), clean(right)
     lc = lft.groupBy(on).agg(F.count(F.lit(1)).alias("_nl"))
     rc = rgt.groupBy(on).agg(F.count(F.lit(1)).alias("_nr"))
-    hot = (lc.join(rc, on).filter(F.col("_nl") * F.col("_nr") > F.lit(hot_pairs))
-           .select(on, F.lit(hot_bins).alias("_nb")))
+    tiles = F.ceil(F.sqrt(F.col("_nl").cast("double") * F.col("_nr") / tile_pairs)).cast("int")
+    split = lc.join(rc, on).select(on, tiles.alias("_k")).filter(F.col("_k") > 1)
 
-    def binned(df: DataFrame, prefix: str) -> DataFrame:
-        nb = F.coalesce(F.col("_nb"), F.lit(1))
-        lo = F.least(F.col(start), F.col(end))
-        hi = F.greatest(F.col(start), F.col(end))
+    def tiled(df: DataFrame, prefix: str, own: str, other: str) -> DataFrame:
+        k = F.coalesce(F.col("_k"), F.lit(1))
         renamed = [F.col(c).alias(prefix + c) for c in df.columns if c != on]
-        return (df.join(hot, on, "left")
-                .withColumn("_lo", _bin(lo, nb)).withColumn("_hi", _bin(hi, nb))
-                .select(F.col(on), *renamed, F.col("_lo").alias(prefix + "_lo"),
-                        F.explode(F.sequence(F.col("_lo"), F.col("_hi"))).alias("_bin")))
-
-    lb, rb = binned(lft, "l_"), binned(rgt, "r_")
-    cond = ((F.col("l_" + start) < F.col("r_" + end)) & (F.col("r_" + start) < F.col("l_" + end))
-            & (F.col("_bin") == F.greatest(F.col("l__lo"), F.col("r__lo"))))
-    pairs = lb.join(rb, [on, "_bin"]).filter(cond)
-    return pairs.drop("_bin", "l__lo", "r__lo")
+        spread = F.xxhash64(*[F.col(c) for c, kind in df.dtypes if c != on and "map<" not in kind])
+        return df.join(split, on, "left").select(
+            F.col(on), *renamed, F.pmod(spread, k).cast("int").alias(own),
+            F.explode(F.sequence(F.lit(0), k - 1)).alias(other))
+
+    pairs = tiled(lft, "l_", "_row", "_column").join(tiled(rgt, "r_", "_column", "_row"), [on, "_row", "_column"])
+    return pairs.filter((F.col("l_" + start) < F.col("r_" + end)) & (F.col("r_" + start) < F.col("l_" + end))).drop("_row", "_column")
 
 
 # ---------------------------------------------------------------------------------------------

@@ -23,15 +23,16 @@ from ..operators.extents import (extent_diff as diff_extents, explode_extents as
 from ..operators.lookup import (key_range_text, parse_patterns, prefix_lookup as lookup,
                                 range_scan as scan_range)
 from ..operators.order import rank_in_order
+from ..operators.references import link_references as references_of_links
 from ..operators.references import (link_key_sets as key_sets, overlapping_extents,
                                     reference_changes as diff_references,
                                     reference_key as key_of_objects)
 from ..schemas import OBJECT
-from ..session import apply_job_conf
-from ..sources.feeds import to_delta_records
+from ..session import apply_job_conf, new_work_dir, stage_table
+from ..sources.feeds import read_delta_feed, to_delta_records, write_delta_feed
 from ..sources.tables import read_table
 from . import history
-from .index import (filter_until, index_pipeline, link_references_of, live_extents_of)
+from .index import (filter_until, index_pipeline, link_references_of, live_extents_of, write_build)
 
 DEFAULT_CUTOFF = "2025-01-01 00:00:00"
 
@@ -90,7 +91,13 @@ def events_to_deltas(spark, tables_dir):
 
 
 def event_rejects(spark, tables_dir):
-    return cdc.event_rejects(cdc.events_to_deltas(_t(spark, tables_dir, "object_events")))
+    """Events that give no delta, with the reason, written as a quarantine table."""
+    return stage_table(cdc.event_rejects(cdc.events_to_deltas(_t(spark, tables_dir, "object_events"))), "quarantine-events")
+
+
+def event_scan(spark, tables_dir, type_id: int = 915, after_event: int | None = None):
+    """One type's change events, each once, after an optional event cursor."""
+    return cdc.event_scan(_t(spark, tables_dir, "object_events"), type_id, after_event).dropDuplicates(["event_id"])
 
 
 def event_head(spark, tables_dir):
@@ -124,9 +131,11 @@ def backfill_then_updates(spark, tables_dir, head: int | None = None):
 
 
 def delta_sink(spark, tables_dir):
-    """The produced deltas as JSON records keyed by object id, one feed (topic) per type."""
-    deltas = backfill_then_updates(spark, tables_dir)
-    return to_delta_records(deltas, _t(spark, tables_dir, "feed_types"))
+    """The produced deltas as JSON records keyed by object id, written as one folder per type's topic."""
+    records = to_delta_records(backfill_then_updates(spark, tables_dir), _t(spark, tables_dir, "feed_types"))
+    path = new_work_dir(spark, "delta-feed")
+    write_delta_feed(records, path)
+    return read_delta_feed(spark, path).select(*records.columns)
 
 
 def reject_summary(spark, tables_dir):
@@ -147,8 +156,11 @@ def reject_summary(spark, tables_dir):
 # --- delta feed ---------------------------------------------------------------------------------
 
 def delta_source(spark, tables_dir):
-    return decode_source(_t(spark, tables_dir, "delta_records")).select(
-        "topic", "partition", "offset", "record_key", "reason", "before", "after")
+    """Every record decoded once; those that cannot be decoded are also written to a quarantine table."""
+    decoded = stage_table(decode_source(_t(spark, tables_dir, "delta_records")).select(
+        "topic", "partition", "offset", "record_key", "reason", "before", "after"), "decoded")
+    stage_table(split_rejects(decoded)[1], "quarantine-records")
+    return decoded
 
 
 def changelog_compact(spark, tables_dir):
@@ -187,7 +199,10 @@ def overlap_join(spark, tables_dir):
 
 
 def link_references(spark, tables_dir):
-    return link_references_of(_t(spark, tables_dir, "delta_records"))
+    """The references of each link; overlapping pairs that give none are written to a quarantine table."""
+    references, rejected = references_of_links(live_extents_of(_t(spark, tables_dir, "delta_records")))
+    stage_table(rejected, "quarantine-pairs")
+    return references
 
 
 def link_key_sets(spark, tables_dir):
@@ -202,8 +217,14 @@ def reference_index_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def build_reference_index(spark, tables_dir):
-    """Every live road reference with its ascending links, in key order."""
-    return reference_index_table(spark, tables_dir).orderBy(*key_order_columns())
+    """Every live road reference with its ascending links, in key order.
+
+    The index is written range-partitioned and sorted in key order, the records and pairs that give no
+    reference to quarantine tables beside it.
+    """
+    path = new_work_dir(spark, "index")
+    write_build(index_pipeline(_t(spark, tables_dir, "delta_records"), stage=True), path)
+    return spark.read.parquet(f"{path}/index").orderBy(*key_order_columns())
 
 
 def index_as_of(spark, tables_dir, t: str = DEFAULT_CUTOFF):

@@ -2,15 +2,16 @@
 
 Layout under ``root``::
 
-    v=<batch>/extents   every extent identity with its deciding change (removals kept)
-    v=<batch>/refs      (link, key) references of the live extents
-    v=<batch>/index     key -> links, keys whose links all went away kept with an empty list
-    v=<batch>/changes   the batch's net reference changes
-    _commits/<batch>    written last; a version without it does not exist for readers
+    v=<version>/extents   every extent identity with its deciding change (removals kept)
+    v=<version>/refs      (link, key) references of the live extents
+    v=<version>/index     key -> links, keys whose links all went away kept with an empty list
+    v=<version>/changes   the batch's net reference changes
+    _commits/<version>    written last; a version without it does not exist for readers
 
 A batch reads the latest committed version before it, recomputes only the links its records
-touch, writes a complete new version and then commits. Re-running a committed batch returns its
-stored result; re-running an uncommitted one overwrites its partial files. So a stream using the
+touch, writes a complete new version and then commits. A commit names the stream and its batch:
+re-running a committed batch returns its stored result, while a stream that counts its batches
+anew adds new versions. Re-running an uncommitted batch overwrites its partial files. So a stream using the
 store through ``foreachBatch`` is exactly once and readers always see a committed version.
 Each version is a full copy-on-write of the state (see the notes on bucketed rewrites).
 """
@@ -54,7 +55,7 @@ class IndexStore:
         return self._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{rel}")
 
     def committed(self) -> list[int]:
-        """Committed batch ids, ascending."""
+        """Committed versions, ascending."""
         d = self._p("_commits")
         if not self._fs.exists(d):
             return []
@@ -64,8 +65,20 @@ class IndexStore:
         vs = [v for v in self.committed() if before is None or v < before]
         return vs[-1] if vs else None
 
-    def _commit(self, batch_id: int, info: dict) -> None:
-        out = self._fs.create(self._p(f"_commits/{batch_id}"), True)
+    def commits(self) -> DataFrame:
+        """(version, stream, batch_id, previous, committed_at) of every committed version."""
+        ddl = "version int, stream string, batch_id bigint, previous int, committed_at string"
+        if not self.committed():
+            return self.spark.createDataFrame([], ddl)
+        return self.spark.read.schema(ddl).option("recursiveFileLookup", "true").json(f"{self.root}/_commits")
+
+    def version_of(self, stream: str, batch_id: int) -> int | None:
+        """The version that holds a batch of a stream, or None before it is committed."""
+        row = self.commits().filter((F.col("stream") == stream) & (F.col("batch_id") == batch_id)).first()
+        return row["version"] if row else None
+
+    def _commit(self, version: int, info: dict) -> None:
+        out = self._fs.create(self._p(f"_commits/{version}"), True)
         out.write(bytearray(json.dumps(info).encode()))
         out.close()
 
@@ -85,19 +98,20 @@ class IndexStore:
         return self.read("extents", version).filter(F.col("code") % 2 == 1).drop("code")
 
     # --- one batch -----------------------------------------------------------------------------
-    def apply_batch(self, records: DataFrame, batch_id: int) -> DataFrame:
-        """Fold a batch of raw delta records into the state as version ``batch_id``; return the
-        batch's net reference changes (as stored)."""
-        if batch_id in self.committed():
-            return self.read("changes", batch_id)
-        prev = self.latest(before=batch_id)
+    def apply_batch(self, records: DataFrame, batch_id: int, stream: str = "") -> DataFrame:
+        """Fold a batch of raw delta records into the state as the next version; return the
+        batch's net reference changes (as stored). ``stream`` names what ``batch_id`` counts."""
+        done = self.version_of(stream, batch_id)
+        if done is not None:
+            return self.read("changes", done)
+        prev = self.latest()
         good, rejects = split_rejects(decode_deltas(distinct_records(records)))
         code = F.col("offset") * 2 + F.when(F.col("removed"), 0).otherwise(1)
         batch = (extent_diff(good, with_props_key=True)
                  .filter(F.col("type_id").isin(ROAD_SYSTEM_TYPE, SECTION_TYPE))
                  .groupBy(*IDENTITY).agg(F.max(code).alias("code")))
         old = self.read("extents", prev)
-        v = batch_id
+        v = 0 if prev is None else prev + 1
         # The batch's touched links and merged extent state are written first; everything after
         # reads those files instead of decoding the batch again.
         batch.write.mode("overwrite").parquet(self.table_path("batch_extents", v))
@@ -128,7 +142,7 @@ class IndexStore:
         old_index = self.read("index", prev)
         new_index = old_index.join(keys_touched, KEY_PARTS, "left_anti").unionByName(recomputed)
         new_index.write.mode("overwrite").parquet(self.table_path("index", v))
-        self._commit(v, {"batch_id": v, "previous": prev,
+        self._commit(v, {"version": v, "stream": stream, "batch_id": batch_id, "previous": prev,
                          "committed_at": datetime.now(timezone.utc).isoformat()})
         return stored_changes
 
