@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.expressions import let
 from ..functions.keys import KEY_PARTS, category_from_code, key_format, key_order, phase_from_code
 from ..functions.numbers import parse_int32
 from ..schemas import (PROP_CATEGORY, PROP_PHASE, PROP_ROAD_NUMBER, PROP_SECTION,
@@ -51,6 +52,26 @@ def with_key_parts(df: DataFrame, props: Column, type_id: Column, prefix: str =
     return vals.withColumn(prefix + "problem", prob).drop(*helper)
 
 
+def first_bad_part(props: Column, type_id: int) -> Column:
+    """The first key part of an object of this type that cannot be read, as (property_id, value, problem).
+
+    ``value`` is the property's text as it stands. Null when all parts of the type are good.
+    """
+    names = _SYSTEM_PARTS if type_id == ROAD_SYSTEM_TYPE else _SECTION_PARTS
+
+    def check(pid: int, decode) -> Column:
+        def of(raw: Column) -> Column:
+            number = parse_int32(raw)
+            problem = F.when(raw.isNull(), F.lit(MISSING_PART)).when(number.isNull(), F.lit(NOT_INTEGER))
+            if decode:
+                problem = problem.when(decode(number).isNull(), F.lit(UNKNOWN_CODE))
+            return let(problem, lambda p: F.when(p.isNotNull(), F.struct(
+                F.lit(pid).alias("property_id"), raw.alias("value"), p.alias("problem"))))
+        return let(F.try_element_at(props, F.lit(pid)), of)
+
+    return F.coalesce(*[check(pid, decode) for name, pid, decode in _PARTS if name in names])
+
+
 def reference_key(decoded: DataFrame) -> DataFrame:
     """Per decoded delta whose after is a road system or section: its key parts and problem."""
     a = F.col("after")
