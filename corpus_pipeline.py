@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linref.llm import bytebpe, dedup, language, mixing, similarity
-from linref.llm.queries import N_WORDS, vocabulary
+from linref.llm.queries import count_words, vocabulary
 from linref.session import stage_table
 from linref.sources.tables import read_table
 
@@ -36,7 +36,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat and leave out documents so that each source has its target share of the words."""
-    return mixing.take_mix(docs, N_WORDS)
+    return mixing.take_mix(docs, count_words())
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

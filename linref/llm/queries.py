@@ -11,14 +11,17 @@ import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linref.llm import bytebpe, dedup, language, mixing, perspectives, pii, quality, sharding, similarity, tokenfiles
 from linref.session import new_work_dir
 from linref.sources.tables import read_table
 
-N_WORDS = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^\x20\x09-\x0D]+"))
+
+def count_words() -> Column:
+    """The number of words in ``text``; null has none."""
+    return F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^\x20\x09-\x0D]+"))
 
 
 def vocabulary(name: str) -> str:
@@ -37,7 +40,7 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document a mix takes whose sources weigh 3, 1, 2 in turn and share 150 % of all words."""
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", "source", N_WORDS.alias("n_words"))
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "source", count_words().alias("n_words"))
     mixed = mixing.mix_sources(docs, F.col("n_words"))
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
 
