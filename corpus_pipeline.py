@@ -14,14 +14,15 @@ from linref.llm.queries import count_words, vocabulary
 from linref.session import stage_table
 from linref.sources.tables import read_table
 
-#: A text less like every known language than this is not running text.
-LEAST_LANGUAGE_SCORE = 0.3
-
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in which no known language is recognised."""
+    """Drop documents without a recognised language.
+
+    The score does not decide: short texts score low, so that any least score would drop clean ones. A text in a
+    language that no labelled document has stays, as one in the nearest known language.
+    """
     found = language.identify_languages(docs, language.learn_languages(docs.where(~language.held_out())))
-    return found.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE)).select(*docs.columns)
+    return found.where(F.col("lang_pred") != language.UNKNOWN).select(*docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

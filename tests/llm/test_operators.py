@@ -261,3 +261,13 @@ def test_pipeline_stages_keep_clean_documents_once(spark, small):
     kept = {r["doc_id"] for r in found.collect()}
     named = Counter(groups[i][1] for i in kept)
     assert max(named.values()) == 1 and len(kept) >= 0.95 * len({g for _, g in groups.values()})
+
+
+def test_language_stage_keeps_short_clean_documents(spark, small):
+    import corpus_pipeline
+    table = spark.read.parquet(f"{small}/documents.parquet")
+    # Invented texts: short clean ones, and two without a letter.
+    made = [(-1, "Erinst resh."), (-2, "Osrañ."), (-3, "Von."), (-4, "12 + 30"), (-5, None)]
+    short = spark.createDataFrame(made, "doc_id bigint, text string")
+    found = corpus_pipeline.identify_language(spark, table.unionByName(short, allowMissingColumns=True), small)
+    assert {r["doc_id"] for r in found.where("doc_id < 0").collect()} == {-1, -2, -3}
