@@ -49,7 +49,31 @@ def exact_duplicates(docs: DataFrame, keep: str = "smallest", id_column: str = "
                         F.col("id").eqNullSafe(keep_id).alias("kept"), "text_sha256")
 
 
+def number_rows(docs: DataFrame) -> DataFrame:
+    """``docs`` with a unique ``_row``, written once, so that every later read finds the same numbers."""
+    return stage_table(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+
+
+def keep_one_row(rows: DataFrame, groups: DataFrame, id_column: str, keep: str = "smallest") -> DataFrame:
+    """One row of each group: the one with the smallest (or largest) id, of equal ids the one with that row number.
+
+    ``rows`` come from ``number_rows``; ``groups`` has (_row, group). Rows without a group stay. A row without an id stays only
+    if no row of its group has one.
+    """
+    groups = stage_table(groups.join(rows.select("_row", F.col(id_column).alias("id")), "_row"), "copy-groups")
+    if keep == "smallest":
+        best = F.min(F.struct(F.col("id").isNull(), "id", "_row"))
+    else:
+        best = F.max(F.struct(F.col("id").isNotNull(), "id", "_row"))
+    chosen = groups.groupBy("group").agg(best.alias("best")).select("best._row")
+    return rows.join(groups.join(chosen, "_row", "left_anti").select("_row"), "_row", "left_anti").drop("_row")
+
+
 def drop_exact_duplicates(docs: DataFrame, keep: str = "smallest", id_column: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` without the rows that ``exact_duplicates`` does not keep."""
-    gone = exact_duplicates(docs, keep, id_column, text).where(~F.col("kept")).select(F.col(id_column).alias("_gone"))
-    return docs.join(gone, docs[id_column].eqNullSafe(gone["_gone"]), "left_anti")
+    """``docs`` with one row of each group of equal texts, the one with the smallest (or largest) id.
+
+    Rows count, not ids: repeated rows are copies, and different texts under one id or without an id all stay.
+    """
+    rows = number_rows(docs)
+    copies = exact_duplicates(rows, id_column="_row", text=text).where("group_size > 1")
+    return keep_one_row(rows, copies.select("_row", F.col("keep_id").alias("group")), id_column, keep)

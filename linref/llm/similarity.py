@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linref.llm.arrow import bound_batches, text_slices, utf8
+from linref.llm.dedup import keep_one_row, number_rows
 from linref.llm.graph import connected_components
 from linref.session import stage_table
 
@@ -240,6 +241,10 @@ def _rows(ids, sizes, key=None, other=None) -> pa.RecordBatch:
 
 
 def keep_one_of_each(docs: DataFrame, width: int = 5, similarity: float = 0.8, id_column: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` without near-duplicates: of each component, the document with the smallest id stays."""
-    gone = similar_documents(docs, width, similarity, id_column, text).where(f"component_id <> {id_column}").select(F.col(id_column).alias("_gone"))
-    return docs.join(gone, docs[id_column] == gone["_gone"], "left_anti")
+    """``docs`` without near-duplicates: of each component, the row with the smallest id stays.
+
+    Rows count, not ids: different texts under one id or without an id are compared like any others.
+    """
+    rows = number_rows(docs)
+    groups = similar_documents(rows, width, similarity, "_row", text).select("_row", F.col("component_id").alias("group"))
+    return keep_one_row(rows, groups, id_column)

@@ -271,3 +271,13 @@ def test_language_stage_keeps_short_clean_documents(spark, small):
     short = spark.createDataFrame(made, "doc_id bigint, text string")
     found = corpus_pipeline.identify_language(spark, table.unionByName(short, allowMissingColumns=True), small)
     assert {r["doc_id"] for r in found.where("doc_id < 0").collect()} == {-1, -2, -3}
+
+
+@pytest.mark.parametrize("stage", [dedup.drop_exact_duplicates, similarity.keep_one_of_each], ids=["exact", "near"])
+def test_copies_are_dropped_by_row(spark, stage):
+    # Invented texts; ids are missing or repeated on purpose.
+    a, b, c, d, e = (" ".join(f"{x}{i}" for i in range(20)) for x in "abcde")
+    rows = [(1, a), (None, a), (None, b), (2, a), (2, c), (3, d), (3, d), (None, e), (None, e)]
+    found = stage(spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3))
+    assert found.columns == ["doc_id", "text"]
+    assert Counter(map(tuple, found.collect())) == Counter([(1, a), (None, b), (2, c), (3, d), (None, e)])
