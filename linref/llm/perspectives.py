@@ -6,12 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linref.llm.skew import spread_join
+from linref.operators.order import rank_in_order
 
-#: Turn numbers per training text. A longer dialogue continues in the next segment.
+#: Turns per training text. A longer dialogue continues in the next segment.
 SEGMENT_TURNS = 256
 #: Roles that instruct the model and are nobody's perspective.
 INSTRUCTING = ("system",)
 NOBODY = "unnamed"
+#: Characters of a text that decide in which segment a turn comes; whole texts would make the sampled range bounds large.
+ORDER_CHARS = 256
 
 
 def _name(role: Column) -> Column:
@@ -25,17 +28,22 @@ def rotate_perspectives(turns: DataFrame, conversation: str = "conv_id", order:
 
     For every participant, the dialogue is rendered with that speaker as the assistant and all others as users with their
     names; ``system`` turns stay instructions. ``loss_spans`` are the character ranges (start, end) that training
-    counts: the own turns with their end marks. Turns 0 to 255 are segment 0, the next 256 segment 1, and so on, so
-    that no row grows with the dialogue; the segments in order make up the whole.
+    counts: the own turns with their end marks. The first 256 turns are segment 0, the next 256 segment 1, and so on,
+    whatever their numbers, so that no row grows with the dialogue; the segments in order make up the whole.
 
-    Turns with equal numbers are ordered by speaker and text, null numbers come last in segment 0. Repeated rows are
-    repeated turns. A null speaker is ``unnamed`` and has no perspective, null text is empty. Null conversation ids
+    Turns with equal numbers are ordered by speaker and text (across segments, by the text's first 256 characters), null
+    numbers come last. Repeated rows are repeated turns. A null speaker is ``unnamed`` and has no perspective, null text is empty. Null conversation ids
     form one conversation. Dialogues without a participant and empty tables give no rows. Other columns are not read.
     """
     key = F.struct(F.col(conversation).alias("id"))  # a struct, so that null ids match in joins
     rows = turns.select(key.alias("conversation"), F.col(order).alias("turn"), F.coalesce(F.col(speaker), F.lit(NOBODY)).alias("speaker"),
                         F.col(speaker).isNotNull().alias("named"), F.coalesce(F.col(text), F.lit("")).alias("text"),
-                        F.coalesce(F.floor(F.col(order) / segment_turns), F.lit(0)).cast("bigint").alias("segment"))
+                        F.monotonically_increasing_id().alias("row"))
+    rows = rank_in_order(rows, [F.col("conversation"), F.col("turn").isNull(), F.col("turn"), F.col("speaker"),
+                                F.substring("text", 1, ORDER_CHARS), F.col("row")])
+    starts = rows.groupBy("conversation").agg(F.min("position").alias("start"))
+    rows = spread_join(rows, starts, ["conversation"], "position").withColumn(
+        "segment", F.floor((F.col("position") - F.col("start")) / segment_turns).cast("bigint"))
     people = rows.where(F.col("named") & ~F.col("speaker").isin(*INSTRUCTING)).select("conversation", "speaker").distinct()
     people = people.groupBy("conversation").agg(F.sort_array(F.collect_list("speaker")).alias("people"))
     turn = F.struct(F.col("turn").isNull().alias("last"), "turn", "speaker", "text")

@@ -188,6 +188,19 @@ def test_every_participant_leads_the_dialogue_once(spark):
     assert perspectives.rotate_perspectives(table.limit(0)).collect() == []
 
 
+def test_segments_are_bounded_when_turn_numbers_repeat(spark):
+    # Invented chats: one without an id whose turn numbers repeat or are missing, one with gaps between the numbers.
+    rows = [(None, [0, 1, None][i % 3], "ab"[i % 2], f"t{i:03}") for i in range(100)] + [(1, 1000 * i, "a", f"g{i}") for i in range(12)]
+    table = spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string").repartition(3)
+    found = perspectives.rotate_perspectives(table, segment_turns=8).where("perspective = 'a'").orderBy("segment").collect()
+    for conversation in (None, 1):
+        own = sorted((r for r in rows if r[0] == conversation), key=lambda r: (r[1] is None, r[1] or 0, r[2], r[3]))
+        parts = [r for r in found if r["conv_id"] == conversation]
+        assert [r["segment"] for r in parts] == list(range(math.ceil(len(own) / 8)))
+        assert [r["n_turns"] for r in parts] == [len(own[i:i + 8]) for i in range(0, len(own), 8)]
+        assert re.findall(r"\n([tg]\d+)<", "".join(r["text"] for r in parts)) == [r[3] for r in own]
+
+
 def brute_groups(rows, width, percent):
     sets = {}
     for r in rows:
