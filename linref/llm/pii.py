@@ -24,13 +24,19 @@ DIGIT_WORDS = {w: str(i) for i, w in enumerate("zero one two three four five six
 INVISIBLE = "​‌‍⁠﻿­"
 
 _DIGITS = "|".join(DIGIT_WORDS)
+_SAME = "".join(LOOK_ALIKES) + INVISIBLE + "０-９Ａ-Ｚａ-ｚ"
+_LABEL = rf"[A-Za-z0-9{_SAME}-]++"
+_POINT = r"(?:[.．]| dot | ?[(\[{] ?dot ?[)\]}] ?)"
+_AT = r"(?:[@＠]| ?[(\[{] ?at ?[)\]}] ?)"
+# After a bare "at": a domain that ends in letters, unless it is a time or the first part of an address itself.
+_HOST = rf"(?:{_LABEL}{_POINT})+[A-Za-z{_SAME}]{{2,}}(?![A-Za-z0-9-])"
+_ADDRESS = rf"{_LABEL}(?:(?:[_%+]|{_POINT}){_LABEL})*+(?:{_AT}| at {_HOST})"
 _RULES = re.compile(
-    rf"(?P<spelled>\b(?:{_DIGITS})(?:[ -]+(?:{_DIGITS}))+\b)"
+    rf"(?P<spelled>\b(?:{_DIGITS})(?:[ -]+(?:{_DIGITS}))*\b)"
     r"|(?P<at> ?[(\[{] ?at ?[)\]}] ?)|(?P<dot> ?[(\[{] ?dot ?[)\]}] ?)"
-    r"|(?P<said>(?<=[A-Za-z0-9]) at (?=[A-Za-z0-9-]+(?: dot [A-Za-z0-9-]+)+))|(?P<point>(?<=[A-Za-z0-9]) dot (?=[A-Za-z0-9]))"
+    rf"|(?P<said>(?<=[A-Za-z0-9{_SAME}]) at (?!{_ADDRESS})(?=[A-Za-z0-9-]+(?: dot [A-Za-z0-9-]+)+|{_HOST}))"
+    r"|(?P<point>(?<=[A-Za-z0-9]) dot (?=[A-Za-z0-9]))"
     rf"|(?P<one>[{''.join(LOOK_ALIKES)}{INVISIBLE}！-～])", re.IGNORECASE)
-#: No rule applies to a text without one of these.
-_HINT = re.compile(rf"[(\[{{] ?(?:at|dot) ?[)\]}}]| dot |\b(?:{_DIGITS})[ -]+(?:{_DIGITS})\b|[{''.join(LOOK_ALIKES)}{INVISIBLE}！-～]", re.IGNORECASE)
 
 
 def _luhn(digits: str) -> bool:
@@ -68,10 +74,10 @@ def find_identifiers(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
-def undisguise(text: str) -> tuple[str, list[tuple[int, int, int, int]]]:
-    """The text with disguises resolved, and its rewritten parts as (start, end, source start, source end)."""
+def undisguise(text: str, disguises: list[re.Match]) -> tuple[str, list[tuple[int, int, int, int]]]:
+    """The text with these disguises resolved, and its rewritten parts as (start, end, source start, source end)."""
     out, edits, copied, length = [], [], 0, 0
-    for m in _RULES.finditer(text):
+    for m in disguises:
         if m.lastgroup == "one":
             c = m[0]
             new = "" if c in INVISIBLE else LOOK_ALIKES.get(c) or (chr(ord(c) - 0xFEE0) if "！" <= c <= "～" else c)
@@ -89,12 +95,23 @@ def undisguise(text: str) -> tuple[str, list[tuple[int, int, int, int]]]:
 def find_disguised(text: str, plain: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
     """Identifiers that show only once disguises are resolved, as ranges of the source text.
 
-    A find counts if a rewritten part lies in it and it touches none of the ``plain`` ones.
+    A find counts if a rewritten part lies in it and no ``plain`` one covers it; one that reaches further than a plain one
+    stands beside it. A single digit word can be part of a number or a word after it, so the text is read both ways.
     """
-    if not _HINT.search(text):
+    disguises = list(_RULES.finditer(text))
+    if not disguises:
         return []
-    clean, edits = undisguise(text)
-    starts, found = [e[0] for e in edits], []
+    found = _find_rewritten(text, disguises)
+    sure = [m for m in disguises if m[0].lower() not in DIGIT_WORDS]
+    if sure and len(sure) < len(disguises):
+        found |= _find_rewritten(text, sure)
+    return sorted(f for f in found if not any(a <= f[0] and f[2] <= b for a, _, b in plain))
+
+
+def _find_rewritten(text: str, disguises: list[re.Match]) -> set[tuple[int, int, int]]:
+    """Identifiers with a rewritten part in them, once these disguises are resolved."""
+    clean, edits = undisguise(text, disguises)
+    starts, found = [e[0] for e in edits], set()
 
     def source(at: int, end: bool) -> int:
         """Where a boundary of the clean text lies in the source; inside a rewritten part, at that part's edge."""
@@ -106,9 +123,7 @@ def find_disguised(text: str, plain: list[tuple[int, int, int]]) -> list[tuple[i
 
     for start, kind, end in find_identifiers(clean):
         if any(a < end and b > start for a, b, _, _ in edits[max(0, bisect_right(starts, start) - 1):bisect_right(starts, end - 1)]):
-            a, b = source(start, False), source(end, True)
-            if not any(x < b and y > a for x, _, y in plain):
-                found.append((a, kind, b))
+            found.add((source(start, False), kind, source(end, True)))
     return found
 
 

@@ -263,6 +263,23 @@ def test_personal_data_plain_and_disguised(spark, docs, empty):
     assert pii.find_personal_data(docs).where("text is null").first()["spans"] == [] and pii.find_personal_data(empty).collect() == []
 
 
+# Invented addresses and numbers.
+@pytest.mark.parametrize(("text", "expected"), [
+    ("host one nine two dot one six eight dot one dot one up", ["one nine two dot one six eight dot one dot one"]),
+    ("ask jane at example.com today", ["jane at example.com"]),
+    ("ask jane at mail.example dot com.", ["jane at mail.example dot com"]),
+    ("ask jane at example (dot) com", ["jane at example (dot) com"]),
+    ("ask jane dot doe@example.com", ["jane dot doe@example.com"]),
+    ("card ４111 1111 1111 1111 one day", ["４111 1111 1111 1111"]),
+    ("reach me at jane.doe@example.com", []),
+    ("reach me at jane dot doe at example dot com", ["jane dot doe at example dot com"]),
+    ("leaves at 10.30 or at 10.30am, one of two", []),
+])
+def test_ordinary_disguises_are_found(text, expected):
+    found = pii.find_disguised(text, pii.find_identifiers(text))
+    assert [text[a:b] for a, _, b in found] == expected
+
+
 def test_pipeline_stages_keep_clean_documents_once(spark, small):
     import corpus_pipeline
     table = spark.read.parquet(f"{small}/documents.parquet")
