@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linref.llm import bytebpe, dedup, language, mixing, perspectives, pii, quality, sharding, similarity, tokenfiles
+from linref.llm import bytebpe, dedup, divergence, language, mixing, perspectives, pii, quality, scoring, sharding, similarity, tokenfiles
 from linref.session import new_work_dir
 from linref.sources.tables import read_table
 
@@ -106,3 +106,15 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     counts = [F.size(F.filter(plain, lambda s: s.kind == kind)).cast("bigint").alias(f"n_{kind}") for kind in pii.KINDS]
     return found.select("doc_id", *counts, F.sha2(listed(plain), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log10 probability of every document, by a word-pair model that learns from six sevenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    scores = scoring.score_texts(read_table(spark, tables_dir, "documents"), ~held_out)
+    return scores.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What sets each source of a language apart: its most overused words and its distance to the other sources."""
+    return divergence.source_divergence(read_table(spark, tables_dir, "documents"))
