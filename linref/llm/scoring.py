@@ -23,15 +23,16 @@ from linref.llm.skew import spread_join
 from linref.session import stage_table
 
 #: Tokens in a slice of documents, unless one document alone has more.
-SLICE_TOKENS = 3_000_000
+SLICE_TOKENS = 1_000_000
 #: N-grams that one task counts at a time, on average.
-PART_KEYS = 4_000_000
+PART_KEYS = 2_000_000
 #: Counts up to this one are discounted by Good-Turing estimates.
 LARGEST_DISCOUNTED = 5
 WORD, PAIR = 0, 1
+_PACK = pa.Codec("zstd")
 _END, _START = mix(np.array([1, 2], dtype=np.uint64))
 
-_SLICE = "slice bigint, ids array<bigint>, learn array<boolean>, lengths array<int>, words array<bigint>, tokens array<int>"
+_SLICE = "slice bigint, ids array<bigint>, learn array<boolean>, lengths array<int>, words array<bigint>, n_tokens bigint, tokens binary"
 _COUNTS = "slice bigint, kind int, part int, totals array<bigint>, summary array<bigint>"
 _SCORES = ("id bigint, learn boolean, row bigint, n_tokens bigint, n_known bigint, base_score double, score double, waits array<bigint>, "
            "contexts array<struct<context:bigint,total:bigint,mass:double,lower:double>>")
@@ -73,7 +74,8 @@ class _Slice:
         def column(name: str) -> np.ndarray:
             return table[name][at].values.to_numpy(zero_copy_only=False)
 
-        self.ids, self.learn, self.lengths, self.tokens = table["ids"][at].values, column("learn"), column("lengths"), column("tokens")
+        self.ids, self.learn, self.lengths = table["ids"][at].values, column("learn"), column("lengths")
+        self.tokens = np.frombuffer(_PACK.decompress(table["tokens"][at].as_py(), 4 * table["n_tokens"][at].as_py()), dtype=np.int32)
         self.words = column("words").view(np.uint64)
         self.begins = np.cumsum(self.lengths) - self.lengths
         self.before = np.empty_like(self.tokens)
@@ -101,7 +103,7 @@ def _number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         number = (TaskContext.get().partitionId() << 24) + n
         return pa.RecordBatch.from_pylist([{
             "slice": number, "ids": ids, "learn": learn, "lengths": np.array([len(h) for h in hashes], dtype=np.int32),
-            "words": words[order].view(np.int64), "tokens": place[back]}], schema=_SLICE_SCHEMA)
+            "words": words[order].view(np.int64), "n_tokens": len(back), "tokens": _PACK.compress(place[back].tobytes(), asbytes=True)}], schema=_SLICE_SCHEMA)
 
     for batch in text_slices(batches, "text"):
         for i, flag, text in zip(batch["id"].to_pylist(), batch["learn"].to_pylist(), utf8(batch["text"])):
@@ -117,7 +119,7 @@ def _number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 _SLICE_SCHEMA = pa.schema([("slice", pa.int64()), ("ids", pa.list_(pa.int64())), ("learn", pa.list_(pa.bool_())), ("lengths", pa.list_(pa.int32())),
-                           ("words", pa.list_(pa.int64())), ("tokens", pa.list_(pa.int32()))])
+                           ("words", pa.list_(pa.int64())), ("n_tokens", pa.int64()), ("tokens", pa.binary())])
 
 
 def _ask(parts: int):
@@ -205,7 +207,7 @@ def score_texts(docs: DataFrame, learn: Column, text: str = "text", id_column: s
     bound_batches(docs.sparkSession)
     rows = docs.select(F.col(id_column).cast("bigint").alias("id"), F.coalesce(learn, F.lit(False)).alias("learn"), F.col(text).alias("text"))
     slices = stage_table(rows.mapInArrow(_number_words, _SLICE), "word-numbers")
-    parts = (slices.agg(F.sum(F.size("tokens"))).first()[0] or 0) // PART_KEYS + 1
+    parts = (slices.agg(F.sum("n_tokens")).first()[0] or 0) // PART_KEYS + 1
     asked = slices.mapInArrow(_ask(parts), "slice bigint, kind int, part int, keys array<bigint>, counts array<int>").where(F.size("keys") > 0)
     counts = stage_table(asked.groupBy("kind", "part").applyInArrow(_add_up, _COUNTS), "ngram-counts")
 

@@ -55,7 +55,7 @@ def katz(learned, texts):
                sum(math.log10(after(v, w)) for v, w in zip(["\t", *t], t)))
 
 
-@pytest.mark.parametrize("slice_tokens, part_keys", [(3_000_000, 4_000_000), (20, 50)])
+@pytest.mark.parametrize("slice_tokens, part_keys", [(1_000_000, 2_000_000), (20, 50)])
 def test_scores_equal_a_plain_katz_model(spark, monkeypatch, slice_tokens, part_keys):
     monkeypatch.setattr(scoring, "PART_KEYS", part_keys)
     draw = random.Random(5)
