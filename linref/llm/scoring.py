@@ -29,7 +29,6 @@ PART_KEYS = 2_000_000
 #: Counts up to this one are discounted by Good-Turing estimates.
 LARGEST_DISCOUNTED = 5
 WORD, PAIR = 0, 1
-_PACK = pa.Codec("zstd")
 _END, _START = mix(np.array([1, 2], dtype=np.uint64))
 
 _SLICE = "slice bigint, ids array<bigint>, learn array<boolean>, lengths array<int>, words array<bigint>, n_tokens bigint, tokens binary"
@@ -75,7 +74,7 @@ class _Slice:
             return table[name][at].values.to_numpy(zero_copy_only=False)
 
         self.ids, self.learn, self.lengths = table["ids"][at].values, column("learn"), column("lengths")
-        self.tokens = np.frombuffer(_PACK.decompress(table["tokens"][at].as_py(), 4 * table["n_tokens"][at].as_py()), dtype=np.int32)
+        self.tokens = _unpack(table["tokens"][at].as_py(), table["n_tokens"][at].as_py())
         self.words = column("words").view(np.uint64)
         self.begins = np.cumsum(self.lengths) - self.lengths
         self.before = np.empty_like(self.tokens)
@@ -91,31 +90,40 @@ class _Slice:
         self.order = {kind: np.argsort(keys) for kind, keys in self.keys.items()}
 
 
-def _number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _number_words(slice_tokens: int):
     """One row per slice: its documents as numbers of words; the commonest words have the smallest numbers."""
-    ids, learn, hashes, held, n = [], [], [], 0, 0
-
-    def numbered() -> pa.RecordBatch:
-        words, back, counts = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
-        order = np.argsort(-counts, kind="stable")
-        place = np.empty(len(order), dtype=np.int32)
-        place[order] = np.arange(len(order))
-        number = (TaskContext.get().partitionId() << 24) + n
-        return pa.RecordBatch.from_pylist([{
-            "slice": number, "ids": ids, "learn": learn, "lengths": np.array([len(h) for h in hashes], dtype=np.int32),
-            "words": words[order].view(np.int64), "n_tokens": len(back), "tokens": _PACK.compress(place[back].tobytes(), asbytes=True)}], schema=_SLICE_SCHEMA)
-
-    for batch in text_slices(batches, "text"):
-        for i, flag, text in zip(batch["id"].to_pylist(), batch["learn"].to_pylist(), utf8(batch["text"])):
-            ids.append(i)
-            learn.append(flag)
-            hashes.append(np.append(word_hashes(text), _END))
-            held += len(hashes[-1])
-            if held >= SLICE_TOKENS or len(ids) >= 1 << 16:
-                yield numbered()
-                ids, learn, hashes, held, n = [], [], [], 0, n + 1
-    if ids:
-        yield numbered()
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, learn, hashes, held, n = [], [], [], 0, 0
+
+        def numbered() -> pa.RecordBatch:
+            words, back, counts = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
+            order = np.argsort(-counts, kind="stable")
+            place = np.empty(len(order), dtype=np.int32)
+            place[order] = np.arange(len(order))
+            return pa.RecordBatch.from_pylist([{
+                "slice": (TaskContext.get().partitionId() << 24) + n, "ids": ids, "learn": learn, "lengths": np.array([len(h) for h in hashes], dtype=np.int32),
+                "words": words[order].view(np.int64), "n_tokens": len(back), "tokens": _pack(place[back])}], schema=_SLICE_SCHEMA)
+
+        for batch in text_slices(batches, "text"):
+            for i, flag, text in zip(batch["id"].to_pylist(), batch["learn"].to_pylist(), utf8(batch["text"])):
+                ids.append(i)
+                learn.append(flag)
+                hashes.append(np.append(word_hashes(text), _END))
+                held += len(hashes[-1])
+                if held >= slice_tokens or len(ids) >= 1 << 16:
+                    yield numbered()
+                    ids, learn, hashes, held, n = [], [], [], 0, n + 1
+        if ids:
+            yield numbered()
+    return number
+
+
+def _pack(numbers: np.ndarray) -> bytes:
+    return pa.compress(numbers.tobytes(), codec="zstd", asbytes=True)
+
+
+def _unpack(packed: bytes, n: int) -> np.ndarray:
+    return np.frombuffer(pa.decompress(packed, 4 * n, codec="zstd"), dtype=np.int32)
 
 
 _SLICE_SCHEMA = pa.schema([("slice", pa.int64()), ("ids", pa.list_(pa.int64())), ("learn", pa.list_(pa.bool_())), ("lengths", pa.list_(pa.int32())),
@@ -206,7 +214,7 @@ def score_texts(docs: DataFrame, learn: Column, text: str = "text", id_column: s
     """
     bound_batches(docs.sparkSession)
     rows = docs.select(F.col(id_column).cast("bigint").alias("id"), F.coalesce(learn, F.lit(False)).alias("learn"), F.col(text).alias("text"))
-    slices = stage_table(rows.mapInArrow(_number_words, _SLICE), "word-numbers")
+    slices = stage_table(rows.mapInArrow(_number_words(SLICE_TOKENS), _SLICE), "word-numbers")
     parts = (slices.agg(F.sum("n_tokens")).first()[0] or 0) // PART_KEYS + 1
     asked = slices.mapInArrow(_ask(parts), "slice bigint, kind int, part int, keys array<bigint>, counts array<int>").where(F.size("keys") > 0)
     counts = stage_table(asked.groupBy("kind", "part").applyInArrow(_add_up, _COUNTS), "ngram-counts")

@@ -57,6 +57,7 @@ def katz(learned, texts):
 
 @pytest.mark.parametrize("slice_tokens, part_keys", [(1_000_000, 2_000_000), (20, 50)])
 def test_scores_equal_a_plain_katz_model(spark, monkeypatch, slice_tokens, part_keys):
+    monkeypatch.setattr(scoring, "SLICE_TOKENS", slice_tokens)
     monkeypatch.setattr(scoring, "PART_KEYS", part_keys)
     draw = random.Random(5)
     vocabulary = [f"w{i}" for i in range(40)]  # invented words, the first ones frequent
@@ -64,8 +65,6 @@ def test_scores_equal_a_plain_katz_model(spark, monkeypatch, slice_tokens, part_
     texts += [None, "", " \t\n", "W1 w1 É é", "unknown words only", "w1 " * 3000, *texts[:3]]
     docs = spark.createDataFrame([(i, t, "x", "y") for i, t in enumerate(texts)], SCHEMA).repartition(3)
     learn = F.col("doc_id") % 4 != 1
-    if slice_tokens < 100:  # slices of a few documents each: the tasks read many small batches
-        monkeypatch.setattr(scoring, "_number_words", _with_slices_of(slice_tokens))
     found = {r["doc_id"]: r for r in scoring.score_texts(docs, learn).collect()}
     assert len(found) == len(texts)
     for i, (base, known, score) in enumerate(katz([t for i, t in enumerate(texts) if i % 4 != 1], texts)):
@@ -75,14 +74,6 @@ def test_scores_equal_a_plain_katz_model(spark, monkeypatch, slice_tokens, part_
         assert math.isclose(r["base_score"], base, rel_tol=1e-9) and math.isclose(r["score"], score, rel_tol=1e-9)
 
 
-def _with_slices_of(n):
-    def number(batches):
-        scoring.SLICE_TOKENS = n  # in the worker process, which does not see the test's settings
-        return original(batches)
-    original = scoring._number_words
-    return number
-
-
 def test_nothing_to_learn_from_and_odd_ids(spark):
     docs = spark.createDataFrame([(None, "a b", "x", "y"), (1, "a b", "x", "y"), (1, "a b", "x", "y")], SCHEMA)
     rows = scoring.score_texts(docs, F.lit(None).cast("boolean")).collect()
