@@ -103,11 +103,14 @@ def source_divergence(docs: DataFrame, min_docs: int = 30, top_terms: int = 50,
     docs = docs.select(*[F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text")])
     found = stage_table(docs.mapInArrow(_count_terms, "lang string, source string, term string, n bigint, docs bigint")
                         .withColumn("digest", digest("term")), "term-counts")
-    frequent = found.groupBy("lang", "digest").agg(F.sum("docs").alias("docs")).where(F.col("docs") >= min_docs).drop("docs")
-    texts = stage_table(found.join(frequent, ["lang", "digest"]).groupBy("lang", "digest").agg(F.min("term").alias("low"), F.max("term").alias("high")), "term-texts")
-    shared = F.when(F.col("low") == F.col("high"), "").otherwise(F.col("term")).alias("apart")  # the text, if others share its digest
-    counts = stage_table(found.join(texts, ["lang", "digest"]).groupBy("lang", "source", "digest", shared)
-                         .agg(F.sum("n").alias("n"), F.sum("docs").alias("docs")), "kept-counts")
+    frequent = stage_table(found.groupBy("lang", "digest").agg(F.sum("docs").alias("docs")).where(F.col("docs") >= min_docs).drop("docs"), "frequent")
+    texts = stage_table(found.select("lang", "digest", "term").join(frequent, ["lang", "digest"]).groupBy("lang", "digest").agg(
+        F.min("term").alias("low"), F.max("term").alias("high")), "term-texts")
+    shared = texts.where("low <> high").select("lang", "digest")
+    single = found.select("lang", "source", "digest", F.lit("").alias("apart"), "n", "docs").join(texts.where("low = high").select("lang", "digest"), ["lang", "digest"])
+    several = found.withColumnRenamed("term", "apart").join(shared, ["lang", "digest"])  # told apart by their text
+    counts = stage_table(single.unionByName(several).groupBy("lang", "source", "digest", "apart").agg(
+        F.sum("n").alias("n"), F.sum("docs").alias("docs")), "kept-counts")
     key = ["lang", "digest", "apart"]
     terms = stage_table(counts.groupBy(*key).agg(F.sum("n").alias("all_n"), F.sum("docs").alias("docs")).where(F.col("docs") >= min_docs)
                         .drop("docs").withColumn("term_id", F.monotonically_increasing_id()), "terms")
