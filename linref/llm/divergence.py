@@ -15,6 +15,8 @@ from linref.session import stage_table
 
 #: Different words of a task that are counted before they are passed on.
 HELD_TERMS = 1_000_000
+#: Words of all vocabularies up to which their digests are sent to every task; more are joined by a shuffle.
+BROADCAST_TERMS = 500_000
 #: Numbers in the table of words and sources that one task compares at a time, on average.
 BLOCK_CELLS = 4_000_000
 # ASCII letters in lower case and all bytes of other characters belong to words; everything else separates them.
@@ -104,11 +106,13 @@ def source_divergence(docs: DataFrame, min_docs: int = 30, top_terms: int = 50,
     found = stage_table(docs.mapInArrow(_count_terms, "lang string, source string, term string, n bigint, docs bigint")
                         .withColumn("digest", digest("term")), "term-counts")
     frequent = stage_table(found.groupBy("lang", "digest").agg(F.sum("docs").alias("docs")).where(F.col("docs") >= min_docs).drop("docs"), "frequent")
-    texts = stage_table(found.select("lang", "digest", "term").join(frequent, ["lang", "digest"]).groupBy("lang", "digest").agg(
+    sent = F.broadcast if frequent.count() <= BROADCAST_TERMS else lambda digests: digests
+    texts = stage_table(found.select("lang", "digest", "term").join(sent(frequent), ["lang", "digest"]).groupBy("lang", "digest").agg(
         F.min("term").alias("low"), F.max("term").alias("high")), "term-texts")
     shared = texts.where("low <> high").select("lang", "digest")
-    single = found.select("lang", "source", "digest", F.lit("").alias("apart"), "n", "docs").join(texts.where("low = high").select("lang", "digest"), ["lang", "digest"])
-    several = found.withColumnRenamed("term", "apart").join(shared, ["lang", "digest"])  # told apart by their text
+    single = found.select("lang", "source", "digest", F.lit("").alias("apart"), "n", "docs").join(
+        sent(texts.where("low = high").select("lang", "digest")), ["lang", "digest"])
+    several = found.withColumnRenamed("term", "apart").join(sent(shared), ["lang", "digest"])  # told apart by their text
     counts = stage_table(single.unionByName(several).groupBy("lang", "source", "digest", "apart").agg(
         F.sum("n").alias("n"), F.sum("docs").alias("docs")), "kept-counts")
     key = ["lang", "digest", "apart"]

@@ -32,6 +32,7 @@ def docs(spark):
 @pytest.mark.parametrize("digest", [F.xxhash64, lambda term: F.length(term).cast("bigint"), lambda term: F.lit(0).cast("bigint")])
 def test_report_equals_its_sql(docs, monkeypatch, digest, cells):
     monkeypatch.setattr(divergence, "BLOCK_CELLS", cells)
+    monkeypatch.setattr(divergence, "BROADCAST_TERMS", cells)
     found = sorted(map(tuple, divergence.source_divergence(docs, digest=digest).collect()))
     assert found == by_sql(docs) and any(r[2] == "term" for r in found)
 
