@@ -107,7 +107,7 @@ def source_divergence(docs: DataFrame, min_docs: int = 30, top_terms: int = 50,
                         .withColumn("digest", digest("term")), "term-counts")
     frequent = stage_table(found.groupBy("lang", "digest").agg(F.sum("docs").alias("docs")).where(F.col("docs") >= min_docs).drop("docs"), "frequent")
     sent = F.broadcast if frequent.count() <= BROADCAST_TERMS else lambda digests: digests
-    texts = stage_table(found.select("lang", "digest", "term").join(sent(frequent), ["lang", "digest"]).groupBy("lang", "digest").agg(
+    texts = stage_table(found.select("lang", "digest", "term").join(sent(frequent), ["lang", "digest"]).distinct().groupBy("lang", "digest").agg(
         F.min("term").alias("low"), F.max("term").alias("high")), "term-texts")
     shared = texts.where("low <> high").select("lang", "digest")
     single = found.select("lang", "source", "digest", F.lit("").alias("apart"), "n", "docs").join(
