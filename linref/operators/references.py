@@ -11,6 +11,7 @@ from ..functions.keys import KEY_PARTS, category_from_code, key_format, key_orde
 from ..functions.numbers import parse_int32
 from ..schemas import (PROP_CATEGORY, PROP_PHASE, PROP_ROAD_NUMBER, PROP_SECTION,
                        PROP_SUBSECTION, ROAD_SYSTEM_TYPE, SECTION_TYPE)
+from ..session import stage_table
 
 MISSING_PART = "missing_part"
 NOT_INTEGER = "not_integer"
@@ -86,6 +87,31 @@ def reference_key(decoded: DataFrame) -> DataFrame:
 # Interval overlap join
 # ---------------------------------------------------------------------------------------------
 
+def _segments(start: Column, end: Column, depth: Column, covers: int) -> Column:
+    """The (side, segment) keys of an interval on a busy link.
+
+    A link is halved ``depth`` times. Segment 1 is the whole link, 2n and 2n + 1 are the halves of n; positions outside 0..1 lie in
+    the outermost ones. An interval is covered by the fewest whole segments, two per level at most, on side ``covers``. Its first
+    point lies in one segment of each level, on the other side.
+    """
+    def shift(way: str, x: Column, k: Column) -> Column:
+        return F.call_function("shift" + way, x, k)
+
+    def keys(leaf: Column, other: Column) -> Column:
+        def cover(k: Column) -> Column:
+            first, last = shift("right", leaf + shift("left", F.lit(1).cast("long"), k) - 1, k), shift("right", other + 1, k)
+            return F.array(F.when((first < last) & (first % 2 == 1), first), F.when((first < last) & (last % 2 == 1), last - 1))
+        levels = F.sequence(F.lit(0), depth)
+        covering = F.when(start < end, F.array_compact(F.flatten(F.transform(levels, cover)))).otherwise(F.array().cast("array<bigint>"))
+        points = F.transform(levels, lambda k: shift("right", F.least(leaf, other), k))
+        return F.concat(F.transform(covering, lambda c: F.struct(F.lit(covers).alias("side"), c.alias("segment"))),
+                        F.transform(points, lambda c: F.struct(F.lit(1 - covers).alias("side"), c.alias("segment"))))
+
+    leaves = shift("left", F.lit(1).cast("long"), depth)
+    ends = [leaves + F.least(leaves - 1, F.floor(F.greatest(F.lit(0.0), F.least(F.lit(1.0), x)) * leaves)) for x in (start, end)]
+    return let(F.struct(ends[0].alias("a"), ends[1].alias("b")), lambda x: keys(x["a"], x["b"]))
+
+
 def overlap_join(left: DataFrame, right: DataFrame, on: str = "link_id",
                  start: str = "start_pos", end: str = "end_pos", tile_pairs: int = 1 << 16) -> DataFrame:
     """Pairs of rows of ``left`` and ``right`` on the same ``on`` value whose intervals overlap:
@@ -94,32 +120,48 @@ def overlap_join(left: DataFrame, right: DataFrame, on: str = "link_id",
 
     Output columns: ``on``, then ``l_<col>`` and ``r_<col>`` for every other column.
 
-    Plan: an equi-join with the exact condition as a residual. The pairs of each link are laid out as a square
-    of k x k tiles of about ``tile_pairs`` pairs, k = ceil(sqrt(pairs / tile_pairs)); it is 1 for all but busy
-    links. A left row is dealt by hash into one row of tiles and copied along it, a right row
-    likewise into a column. So each pair meets in one tile, and a busy link spreads over k x k
-    tasks wherever its intervals lie.
+    Plan: an equi-join with the exact condition as a residual. On links with more than ``tile_pairs`` possible pairs,
+    intervals meet only where they share a segment of the link (halves, quarters and so on): of two intervals that overlap, one begins within
+    the other, so the first point of the later one lies in exactly one of the segments that cover the earlier one. Segments
+    with very many rows on both sides, where long intervals meet, are laid out in tiles of at most about ``tile_pairs`` pairs, each side cut by its own
+    number of rows, so that they spread over many tasks.
     """
     def clean(df: DataFrame) -> DataFrame:
         return df.filter(~F.isnan(F.col(start)) & ~F.isnan(F.col(end))
                          & F.col(start).isNotNull() & F.col(end).isNotNull() & F.col(on).isNotNull())
 
+    def count(df: DataFrame, keys: list[str], name: str) -> DataFrame:
+        return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
+
     lft, rgt = clean(left), clean(right)
-    lc = lft.groupBy(on).agg(F.count(F.lit(1)).alias("_nl"))
-    rc = rgt.groupBy(on).agg(F.count(F.lit(1)).alias("_nr"))
-    tiles = F.ceil(F.sqrt(F.col("_nl").cast("double") * F.col("_nr") / tile_pairs)).cast("int")
-    split = lc.join(rc, on).select(on, tiles.alias("_k")).filter(F.col("_k") > 1)
+    possible = F.col("_nl").cast("double") * F.col("_nr")
+    busy = count(lft, [on], "_nl").join(count(rgt, [on], "_nr"), on).filter(possible > tile_pairs).select(
+        on, F.least(F.lit(40), F.ceil(F.log2(possible / tile_pairs) / 2) + 6).cast("int").alias("_depth"))
+
+    def keyed(df: DataFrame, covers: int) -> DataFrame:
+        whole = F.array(F.struct(F.lit(0).alias("side"), F.lit(0).cast("long").alias("segment")))
+        keys = F.when(F.col("_depth").isNull(), whole).otherwise(_segments(F.col(start), F.col(end), F.col("_depth"), covers))
+        return df.join(busy, on, "left").withColumn("_key", F.explode(keys)).select(*df.columns, "_depth", "_key.side", "_key.segment")
+
+    keys = [on, "side", "segment"]
+    lft, rgt = keyed(lft, 0), keyed(rgt, 1)
+    edge = int(tile_pairs ** 0.5)
+    crowded = count(lft.filter("_depth is not null"), keys, "_nl").join(count(rgt.filter("_depth is not null"), keys, "_nr"), keys).filter(
+        possible > tile_pairs).select(*keys, F.ceil(F.col("_nl") / edge).cast("int").alias("_rows"), F.ceil(F.col("_nr") / edge).cast("int").alias("_columns"))
 
     def tiled(df: DataFrame, prefix: str, own: str, other: str) -> DataFrame:
-        k = F.coalesce(F.col("_k"), F.lit(1))
-        renamed = [F.col(c).alias(prefix + c) for c in df.columns if c != on]
-        spread = F.xxhash64(*[F.col(c) for c, kind in df.dtypes if c != on and "map<" not in kind])
-        return df.join(split, on, "left").select(
-            F.col(on), *renamed, F.pmod(spread, k).cast("int").alias(own),
-            F.explode(F.sequence(F.lit(0), k - 1)).alias(other))
+        given = [c for c in df.columns if c not in (*keys, "_depth")]
+        spread = F.xxhash64(*[F.col(c) for c, kind in df.dtypes if c in given and "map<" not in kind])
+        size = {c: F.coalesce(F.col(c + "s"), F.lit(1)) for c in ("_row", "_column")}
+        return df.join(crowded, keys, "left").select(
+            *keys, *(["_depth"] if prefix == "l_" else []), *[F.col(c).alias(prefix + c) for c in given], F.pmod(spread, size[own]).cast("int").alias(own),
+            F.explode(F.sequence(F.lit(0), size[other] - 1)).alias(other))
 
-    pairs = tiled(lft, "l_", "_row", "_column").join(tiled(rgt, "r_", "_column", "_row"), [on, "_row", "_column"])
-    return pairs.filter((F.col("l_" + start) < F.col("r_" + end)) & (F.col("r_" + start) < F.col("l_" + end))).drop("_row", "_column")
+    pairs = tiled(lft, "l_", "_row", "_column").join(tiled(rgt, "r_", "_column", "_row"), [*keys, "_row", "_column"])
+    ls, le, rs, re = (F.col(c) for c in ("l_" + start, "l_" + end, "r_" + start, "r_" + end))
+    left_first = F.least(ls, le) <= F.least(rs, re)
+    once = F.col("_depth").isNull() | (left_first == (F.col("side") == 0))
+    return pairs.filter((ls < re) & (rs < le) & once).drop("side", "segment", "_row", "_column", "_depth")
 
 
 # ---------------------------------------------------------------------------------------------
@@ -146,12 +188,13 @@ def overlapping_extents(live: DataFrame) -> DataFrame:
         F.col("r_end_pos").alias("section_end"))
 
 
-def keyed_pairs(live: DataFrame) -> tuple[DataFrame, DataFrame]:
+def keyed_pairs(live: DataFrame, stage: bool = False) -> tuple[DataFrame, DataFrame]:
     """(valid keyed pairs, quarantined pairs).
 
     Key parts are decoded on each side before the join, and sides that can never give a key
     (missing part, unknown code) are dropped before it. Pairs where a side's key property is
-    not an integer are returned separately for quarantine.
+    not an integer are returned separately for quarantine. With ``stage``, the different keyed pairs are
+    written once, so that both results come from one overlap join.
     """
     keep = F.col("k_problem").isNull() | (F.col("k_problem") == NOT_INTEGER)
     base = ["link_id", "object_id", "placement_index", "start_pos", "end_pos"]
@@ -162,23 +205,26 @@ def keyed_pairs(live: DataFrame) -> tuple[DataFrame, DataFrame]:
             .select(*base, F.col("k_section").alias("section"), F.col("k_subsection").alias("subsection"),
                     F.col("k_problem").alias("problem")))
     pairs = overlap_join(sys_, sec_)
-    ok = F.col("l_problem").isNull() & F.col("r_problem").isNull()
-    good = pairs.filter(ok).select(
+    problem = F.coalesce(F.col("l_problem"), F.col("r_problem"))
+    objects = {"system_object_id": "l_object_id", "system_index": "l_placement_index", "section_object_id": "r_object_id",
+               "section_index": "r_placement_index"}
+    # The many pairs behind one reference become one row; each rejected pair stays a row of its own.
+    pairs = pairs.select(
         "link_id", F.col("l_category").alias("category"), F.col("l_phase").alias("phase"),
         F.col("l_road_number").alias("road_number"), F.col("r_section").alias("section"),
-        F.col("r_subsection").alias("subsection"))
-    bad = pairs.filter(~ok).select(
-        "link_id", F.col("l_object_id").alias("system_object_id"),
-        F.col("l_placement_index").alias("system_index"),
-        F.col("r_object_id").alias("section_object_id"), F.col("r_placement_index").alias("section_index"),
-        F.coalesce(F.col("l_problem"), F.col("r_problem")).alias("problem"))
-    return good, bad
+        F.col("r_subsection").alias("subsection"), problem.alias("problem"),
+        *[F.when(problem.isNotNull(), F.col(c)).alias(name) for name, c in objects.items()],
+        F.when(problem.isNotNull(), F.monotonically_increasing_id()).alias("rejected")).distinct()
+    if stage:
+        pairs = stage_table(pairs, "keyed-pairs")
+    good = pairs.filter(F.col("problem").isNull()).select("link_id", *KEY_PARTS)
+    return good, pairs.filter(F.col("problem").isNotNull()).select("link_id", *objects, "problem")
 
 
-def link_references(live: DataFrame) -> tuple[DataFrame, DataFrame]:
+def link_references(live: DataFrame, stage: bool = False) -> tuple[DataFrame, DataFrame]:
     """(distinct (link, key) rows with reference text, quarantined pairs)."""
-    good, bad = keyed_pairs(live)
-    refs = good.distinct().withColumn("reference", key_format())
+    good, bad = keyed_pairs(live, stage)
+    refs = good.withColumn("reference", key_format())
     return refs.select("link_id", "reference", *KEY_PARTS), bad
 
 

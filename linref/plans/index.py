@@ -43,7 +43,7 @@ def index_pipeline(records: DataFrame, stage: bool = False) -> IndexBuild:
     if stage:
         folded = stage_table(folded, "extent-state")
     live = live_extents(folded)
-    refs, pair_rejects = link_references(live)
+    refs, pair_rejects = link_references(live, stage)
     return IndexBuild(decoded, rejects, folded, live, refs, pair_rejects, build_index(refs))
 
 

@@ -200,7 +200,7 @@ def overlap_join(spark, tables_dir):
 
 def link_references(spark, tables_dir):
     """The references of each link; overlapping pairs that give none are written to a quarantine table."""
-    references, rejected = references_of_links(live_extents_of(_t(spark, tables_dir, "delta_records")))
+    references, rejected = references_of_links(live_extents_of(_t(spark, tables_dir, "delta_records")), stage=True)
     stage_table(rejected, "quarantine-pairs")
     return references
 

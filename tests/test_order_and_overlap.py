@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -44,6 +45,30 @@ def test_busy_link_is_split_and_keeps_all_pairs(spark):
     assert pairs.count() == 90_000 == pairs.select("l_id", "r_id").distinct().count()
 
 
+@pytest.mark.parametrize("tile_pairs", [1 << 16, 1000, 10])
+def test_overlaps_equal_all_pairs_compared(spark, tile_pairs):
+    """Ordinary, zero-length, reversed, unbounded and NaN intervals, many of them at the middle of the link."""
+    draw, nan, inf = random.Random(tile_pairs), float("nan"), float("inf")
+
+    def side(n):
+        starts = [draw.choice([draw.random(), 0.5, 0.25, -inf if i % 9 == 0 else 0.7]) for i in range(n)]
+        return [(draw.choice([1, 1, 2]), i, a, draw.choice([a, a + 0.01, 1.0, 0.5, draw.random(), -0.5, nan, inf])) for i, a in enumerate(starts)]
+
+    left, right = side(150), side(90)
+    schema = "link_id bigint, id bigint, start_pos double, end_pos double"
+    found = overlap_join(spark.createDataFrame(left, schema), spark.createDataFrame(right, schema), tile_pairs=tile_pairs)
+    assert sorted(tuple(r) for r in found.select("link_id", "l_id", "r_id").collect()) == sorted(
+        (a[0], a[1], b[1]) for a in left for b in right if a[0] == b[0] and a[2] < b[3] and b[2] < a[3])
+
+
+def test_disjoint_intervals_on_one_link_rarely_meet(spark):
+    n = 100_000
+    left = spark.range(n).select(F.lit(1).cast("bigint").alias("link_id"), "id", (F.col("id") / n).alias("start_pos"), ((F.col("id") + 1) / n).alias("end_pos"))
+    right = left.withColumn("start_pos", F.col("start_pos") + 0.4 / n).withColumn("end_pos", F.col("end_pos") - 0.4 / n)
+    pairs = overlap_join(left, right)  # 10 billion pairs if all were compared
+    assert pairs.count() == n == pairs.where("l_id = r_id").count()
+
+
 def test_replay_follows_offsets_and_shows_both_sides_of_an_edit(spark):
     system, section = obj(1, 915, EV6, 10), obj(2, 916, sec(), 10)
     edited = obj(2, 916, {**sec(), "9": "new"}, 10)
