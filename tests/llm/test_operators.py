@@ -280,6 +280,12 @@ def test_ordinary_disguises_are_found(text, expected):
     assert [text[a:b] for a, _, b in found] == expected
 
 
+def test_long_runs_of_digits():
+    zeros = "0" * 5000 + ".1.1.1"
+    assert pii.find_identifiers(zeros) == [(0, 1, len(zeros))]
+    assert pii.find_identifiers("7" * 1_000_000) == pii.find_identifiers("7" * 1_000_000 + ".1.1.1") == []
+
+
 def test_pipeline_stages_keep_clean_documents_once(spark, small):
     import corpus_pipeline
     table = spark.read.parquet(f"{small}/documents.parquet")
