@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linref.llm.skew import spread_join
 from linref.session import stage_table
 
 
@@ -25,7 +26,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     while before[0]:
         both = links.select("low", "high").unionByName(links.select(F.col("high").alias("low"), F.col("low").alias("high")))
         least = both.groupBy("low").agg(F.least("low", F.min("high")).alias("root"))
-        large = both.where("high > low").join(least, "low").select(F.col("root").alias("low"), "high").distinct()
+        large = spread_join(both.where("high > low"), least, ["low"], "high").select(F.col("root").alias("low"), "high").distinct()
         roots = large.groupBy("high").agg(F.min("low").alias("root"))
         tied = large.join(roots, "high")
         small = tied.select(F.col("root").alias("low"), "high").unionByName(

@@ -14,12 +14,14 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linref.llm.arrow import bound_batches, text_slices, utf8
 from linref.llm.dedup import keep_one_row, number_rows
 from linref.llm.graph import connected_components
+from linref.llm.skew import spread_join
 from linref.session import stage_table
 
 #: Shingles of the documents in a tile, on average.
@@ -186,13 +188,14 @@ def similar_documents(docs: DataFrame, width: int = 5, similarity: float = 0.8,
             yield _rows(ids[owner[first]], None, key=different.view(np.int64))
             yield _rows(ids[again >> 32], None, other=ids[again & 0xFFFFFFFF])
 
-    marks = stage_table(texts.mapInArrow(signatures, "id bigint, size int, key bigint, other bigint"), "signatures")
-    sizes = marks.where("size is not null").select("id", "size")
-
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Link each document of a run of equal keys with the first one."""
+        """Link each document of a run of equal keys with the first one; sizes and links that are known pass through."""
         last_key = last_id = None
         for batch in batches:
+            known = pc.or_(pc.is_valid(batch["size"]), pc.is_valid(batch["other"]))
+            passed = batch.filter(known)
+            yield pa.RecordBatch.from_arrays([passed["id"], passed["other"], passed["size"]], ["a", "b", "size"])
+            batch = batch.filter(pc.invert(known))
             if not batch.num_rows:
                 continue
             key, ids = batch["key"].to_numpy(), batch["id"].to_numpy()
@@ -201,16 +204,19 @@ def similar_documents(docs: DataFrame, width: int = 5, similarity: float = 0.8,
             first = np.where(run >= 0, ids[begins[run]] if len(begins) else 0, last_id if last_id is not None else 0)
             last_key, last_id = key[-1], first[-1]
             linked = first != ids
-            yield pa.RecordBatch.from_arrays([pa.array(first[linked]), pa.array(ids[linked])], ["a", "b"])
+            yield pa.RecordBatch.from_arrays([pa.array(first[linked]), pa.array(ids[linked]), pa.nulls(int(linked.sum()), pa.int32())], ["a", "b", "size"])
 
-    met = marks.where("key is not null").select("key", "id").repartition("key").sortWithinPartitions("key").mapInArrow(meet, "a bigint, b bigint")
-    near = connected_components(met.unionByName(marks.where("other is not null").select(F.col("id").alias("a"), F.col("other").alias("b"))))
+    marks = texts.mapInArrow(signatures, "id bigint, size int, key bigint, other bigint")
+    met = stage_table(marks.repartition("key").sortWithinPartitions("key").mapInArrow(meet, "a bigint, b bigint, size int"), "met")
+    sizes = met.where("size is not null").select(F.col("a").alias("id"), "size")
+    near = connected_components(met.where("b is not null").select("a", "b"))
 
     members = near.join(sizes.groupBy("id").agg(F.max("size").alias("size")), near["node"] == F.col("id"))
     groups = members.groupBy("component").agg((F.floor(F.sum("size") / TILE_SHINGLES) + 1).alias("tiles"))
     tile = F.pmod(F.xxhash64("id"), F.col("tiles"))
-    members = stage_table(members.join(groups, "component").select("id", F.col("component").alias("group"), "tiles", tile.alias("tile")), "tiles")
-    candidates = stage_table(texts.join(members, "id"), "candidates")
+    members = stage_table(spread_join(members, groups, ["component"], "id").select("id", F.col("component").alias("group"), "tiles", tile.alias("tile")), "tiles")
+    # The number of candidates grows with the documents, so they are never broadcast.
+    candidates = stage_table(texts.join(members.hint("merge"), "id"), "candidates")
 
     def compare(table: pa.Table) -> pa.Table:
         ids = table["id"].to_numpy()
@@ -236,6 +242,9 @@ def similar_documents(docs: DataFrame, width: int = 5, similarity: float = 0.8,
 def _rows(ids, sizes, key=None, other=None) -> pa.RecordBatch:
     def column(values, kind):
         return pa.nulls(len(ids), kind) if values is None else pa.array(values, kind)
+
+    if key is None:  # any task will do
+        key = mix(np.arange(len(ids), dtype=np.uint64)).view(np.int64)
     return pa.RecordBatch.from_arrays([ids if isinstance(ids, pa.Array) else pa.array(ids), column(sizes, pa.int32()), column(key, pa.int64()),
                                        column(other, pa.int64())], ["id", "size", "key", "other"])
 
