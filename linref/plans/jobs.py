@@ -20,8 +20,7 @@ from ..operators.deltas import split_rejects
 from ..operators.extents import (extent_diff as diff_extents, explode_extents as explode,
                                  link_extent_sets as extent_sets, link_join as join_links,
                                  with_props)
-from ..operators.lookup import (key_range_text, parse_patterns, prefix_lookup as lookup,
-                                range_scan as scan_range)
+from ..operators.lookup import key_range_text, parse_patterns
 from ..operators.order import rank_in_order
 from ..operators.references import link_references as references_of_links
 from ..operators.references import (link_key_sets as key_sets, overlapping_extents,
@@ -33,6 +32,7 @@ from ..sources.feeds import read_delta_feed, to_delta_records, write_delta_feed
 from ..sources.tables import read_table
 from . import history
 from .index import (filter_until, index_pipeline, link_references_of, live_extents_of, write_build)
+from .published import published_index
 
 DEFAULT_CUTOFF = "2025-01-01 00:00:00"
 
@@ -233,9 +233,8 @@ def index_as_of(spark, tables_dir, t: str = DEFAULT_CUTOFF):
 
 
 def key_sort(spark, tables_dir):
-    idx = reference_index_table(spark, tables_dir)
-    return rank_in_order(idx.select("reference", *KEY_PARTS), key_order_columns()).select(
-        "reference", "position")
+    """Each reference's place in key order; the whole index, links included, is written in that order."""
+    return rank_in_order(reference_index_table(spark, tables_dir), key_order_columns()).select("reference", "position")
 
 
 def key_pack(spark, tables_dir):
@@ -249,17 +248,18 @@ def needs_municipality(spark, tables_dir):
 
 
 def range_scan(spark, tables_dir, lo: str = "EV6 S0D0", hi: str = "EV7 S0D0", inclusive: bool = False):
-    return scan_range(reference_index_table(spark, tables_dir), lo, hi, inclusive)
+    """Entries of the published index between two keys; only files that can hold them are opened."""
+    apply_job_conf(spark)
+    return published_index(spark, tables_dir).range_scan(lo, hi, inclusive)
 
 
 def prefix_lookup(spark, tables_dir):
-    pats = _t(spark, tables_dir, "lookup_patterns")
-    return lookup(pats, reference_index_table(spark, tables_dir))
+    """Answer all lookup patterns from the published index."""
+    return published_index(spark, tables_dir).prefix_lookup(_t(spark, tables_dir, "lookup_patterns"))
 
 
 def prefix_lookup_inclusive(spark, tables_dir):
-    pats = _t(spark, tables_dir, "lookup_patterns")
-    return lookup(pats, reference_index_table(spark, tables_dir), inclusive=True)
+    return published_index(spark, tables_dir).prefix_lookup(_t(spark, tables_dir, "lookup_patterns"), inclusive=True)
 
 
 def reference_changes(spark, tables_dir, t1: str = DEFAULT_CUTOFF, t2: str = "2025-07-01 00:00:00"):
