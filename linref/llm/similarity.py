@@ -182,10 +182,12 @@ def similar_documents(docs: DataFrame, width: int = 5, similarity: float = 0.8,
             sizes = np.array([len(s) for s in sets])
             keys = [tile_keys(s, similarity) if len(s) and i is not None else s[:0] for s, i in zip(sets, batch["id"].to_pylist())]
             owner = np.repeat(np.arange(len(keys)), [len(k) for k in keys])
-            different, first, back = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
+            every = np.concatenate(keys)
+            _, first, back = np.unique(every, return_index=True, return_inverse=True)
             again = np.unique((owner[first[back]] << 32 | owner)[owner[first[back]] != owner])
+            first = np.sort(first)  # rows of one document stay together, so that their ids compress to little
             yield _rows(batch["id"], sizes)
-            yield _rows(ids[owner[first]], None, key=different.view(np.int64))
+            yield _rows(ids[owner[first]], None, key=every[first].view(np.int64))
             yield _rows(ids[again >> 32], None, other=ids[again & 0xFFFFFFFF])
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
