@@ -76,5 +76,5 @@ def stage_table(df, label: str):
     """
     spark = df.sparkSession
     path = new_work_dir(spark, label)
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").option("compression", "zstd").parquet(path)
     return spark.read.parquet(path)
