@@ -30,7 +30,7 @@ from ..schemas import OBJECT
 from ..session import apply_job_conf, new_work_dir, stage_table
 from ..sources.feeds import read_delta_feed, to_delta_records, write_delta_feed
 from ..sources.tables import read_table
-from . import history
+from . import history, ingest
 from .index import (filter_until, index_pipeline, link_references_of, live_extents_of, write_build)
 from .published import published_index
 
@@ -42,10 +42,6 @@ def _t(spark: SparkSession, d: str, name: str) -> DataFrame:
     return read_table(spark, d, name)
 
 
-def _enabled_types(spark: SparkSession, d: str) -> DataFrame:
-    return _t(spark, d, "feed_types").filter(F.col("enabled")).select("type_id", "topic")
-
-
 # --- snapshot and event conversion -------------------------------------------------------------
 
 def props_normalize(spark, tables_dir):
@@ -71,13 +67,19 @@ def snapshot_scan(spark, tables_dir, type_id: int = 915, after_id: int | None =
     return cdc.distinct_snapshot_rows(df)
 
 
+def _new_ingest(spark, tables_dir, mode: str, last_processed_id: int | None = None, event_id: int | None = None) -> str:
+    """A new ingest folder in which all enabled types start at the given cursors."""
+    apply_job_conf(spark)
+    out_dir = new_work_dir(spark, "ingest")
+    ingest.begin(spark, out_dir, ingest.enabled_types(spark, tables_dir).withColumns({
+        "last_processed_id": F.lit(last_processed_id), "event_id": F.lit(event_id)}), mode)
+    return out_dir
+
+
 def snapshot_backfill(spark, tables_dir, after_id: int | None = None):
-    """Creation deltas of enabled types from the snapshot, resuming after ``after_id``."""
-    objs = _t(spark, tables_dir, "road_objects").join(
-        _enabled_types(spark, tables_dir).select("type_id"), "type_id", "left_semi")
-    if after_id is not None:
-        objs = objs.filter(F.col("object_id") > F.lit(after_id))
-    return (cdc.snapshot_to_deltas(objs).filter(F.col("reason").isNull())
+    """Creation deltas of enabled types from the snapshot, resuming after ``after_id``; feed, quarantine and progress are written."""
+    out_dir = _new_ingest(spark, tables_dir, ingest.BACKFILL, last_processed_id=after_id)
+    return (ingest.load_snapshot(spark, tables_dir, out_dir).filter(F.col("reason").isNull())
             .select("type_id", "object_id", "version", "after"))
 
 
@@ -111,23 +113,24 @@ def default_event_cursor(spark: SparkSession, tables_dir: str, before: str = DEF
 
 
 def event_updates(spark, tables_dir, cursor: int | None = None):
-    """Deltas of enabled-type events after ``cursor``; the cursor is pushed to the scan."""
+    """Deltas of enabled-type events after ``cursor``; feed, quarantine and progress are written."""
     if cursor is None:
         cursor = default_event_cursor(spark, tables_dir)
-    ev = (_t(spark, tables_dir, "object_events").filter(F.col("event_id") > F.lit(cursor))
-          .join(_enabled_types(spark, tables_dir).select("type_id"), "type_id", "left_semi"))
-    return (cdc.events_to_deltas(ev).filter(F.col("reason").isNull())
+    out_dir = _new_ingest(spark, tables_dir, ingest.UPDATES, event_id=cursor)
+    return (ingest.load_events(spark, tables_dir, out_dir).filter(F.col("reason").isNull())
             .select("event_id", "type_id", "object_id", "before", "after"))
 
 
 def backfill_then_updates(spark, tables_dir, head: int | None = None):
-    """Snapshot deltas first (seq 0), then event deltas after the head (seq = event id)."""
-    snap = snapshot_backfill(spark, tables_dir).select(
-        "type_id", "object_id", F.lit(0).cast("long").alias("seq"),
-        F.lit(None).cast(OBJECT).alias("before"), "after")
-    upd = event_updates(spark, tables_dir, head).select(
-        "type_id", "object_id", F.col("event_id").alias("seq"), "before", "after")
-    return snap.unionByName(upd)
+    """Snapshot deltas first (seq 0), then event deltas after the head (seq = event id), loaded as one resumable ingest."""
+    if head is None:
+        head = default_event_cursor(spark, tables_dir)
+    out_dir = _new_ingest(spark, tables_dir, ingest.BACKFILL, event_id=head)
+    snap = ingest.load_snapshot(spark, tables_dir, out_dir).select(
+        "type_id", "object_id", F.lit(0).cast("long").alias("seq"), F.lit(None).cast(OBJECT).alias("before"), "after", "reason")
+    upd = ingest.load_events(spark, tables_dir, out_dir).select(
+        "type_id", "object_id", F.col("event_id").alias("seq"), "before", "after", "reason")
+    return snap.unionByName(upd).filter(F.col("reason").isNull()).drop("reason")
 
 
 def delta_sink(spark, tables_dir):
