@@ -26,6 +26,8 @@ from linref.session import stage_table
 
 #: Shingles of the documents in a tile, on average.
 TILE_SHINGLES = 1_000_000
+#: Ranges of keys for each shuffle partition, so that partitions get about equally many keys.
+BUCKETS_PER_TASK = 16
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 _WHITE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 _BASE, _SPAN = 0x9E3779B97F4A7C15 | 1, 1 << 18
@@ -173,6 +175,7 @@ def similar_documents(docs: DataFrame, width: int = 5, similarity: float = 0.8,
     that are compared pair by pair, unless the links found within them and to the group's first document already connect all.
     """
     bound_batches(docs.sparkSession)
+    buckets = BUCKETS_PER_TASK * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.col(id_column).cast("bigint").alias("id"), F.col(text).alias("text"))
 
     def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,13 +185,22 @@ def similar_documents(docs: DataFrame, width: int = 5, similarity: float = 0.8,
             sizes = np.array([len(s) for s in sets])
             keys = [tile_keys(s, similarity) if len(s) and i is not None else s[:0] for s, i in zip(sets, batch["id"].to_pylist())]
             owner = np.repeat(np.arange(len(keys)), [len(k) for k in keys])
-            every = np.concatenate(keys)
-            _, first, back = np.unique(every, return_index=True, return_inverse=True)
+            different, first, back = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
             again = np.unique((owner[first[back]] << 32 | owner)[owner[first[back]] != owner])
-            first = np.sort(first)  # rows of one document stay together, so that their ids compress to little
-            yield _rows(batch["id"], sizes)
-            yield _rows(ids[owner[first]], None, key=every[first].view(np.int64))
-            yield _rows(ids[again >> 32], None, other=ids[again & 0xFFFFFFFF])
+            yield _packed(batch["id"], np.arange(len(ids)) % buckets, size=sizes)
+            yield _packed(ids[again >> 32], again % buckets, other=ids[again & 0xFFFFFFFF])
+            yield pack_keys(different, ids[owner[first]], buckets)
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            packed = pc.is_valid(batch["keys"])
+            plain = batch.filter(pc.invert(packed))
+            yield _rows(plain["id"], plain["size"], other=plain["other"])
+            packs = batch.filter(packed)
+            for some in (packs.slice(i, 64) for i in range(0, packs.num_rows, 64)):
+                keys = np.concatenate([np.cumsum(from_planes(k), dtype=np.int64) for k in some["keys"].to_pylist()])
+                owners = [from_planes(k) + i for k, i in zip(some["owners"].to_pylist(), some["id"].to_pylist())]
+                yield _rows(np.concatenate(owners), None, key=keys)
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Link each document of a run of equal keys with the first one; sizes and links that are known pass through."""
@@ -208,8 +220,9 @@ def similar_documents(docs: DataFrame, width: int = 5, similarity: float = 0.8,
             linked = first != ids
             yield pa.RecordBatch.from_arrays([pa.array(first[linked]), pa.array(ids[linked]), pa.nulls(int(linked.sum()), pa.int32())], ["a", "b", "size"])
 
-    marks = texts.mapInArrow(signatures, "id bigint, size int, key bigint, other bigint")
-    met = stage_table(marks.repartition("key").sortWithinPartitions("key").mapInArrow(meet, "a bigint, b bigint, size int"), "met")
+    marks = texts.mapInArrow(signatures, "bucket int, id bigint, size int, other bigint, keys binary, owners binary").repartition("bucket")
+    marks = marks.mapInArrow(unpack, "id bigint, size int, key bigint, other bigint").sortWithinPartitions("key")
+    met = stage_table(marks.mapInArrow(meet, "a bigint, b bigint, size int"), "met")
     sizes = met.where("size is not null").select(F.col("a").alias("id"), "size")
     near = connected_components(met.where("b is not null").select("a", "b"))
 
@@ -241,12 +254,41 @@ def similar_documents(docs: DataFrame, width: int = 5, similarity: float = 0.8,
     return result.select(F.col("id").alias(id_column), F.col("size").cast("bigint").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))
 
 
+def to_planes(values: np.ndarray) -> bytes:
+    """64-bit integers with all their first bytes first, then all second ones: small numbers compress to little."""
+    return np.ascontiguousarray(values).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def from_planes(raw: bytes) -> np.ndarray:
+    """The signed integers that ``to_planes`` was given."""
+    return np.ascontiguousarray(np.frombuffer(raw, dtype=np.uint8).reshape(8, -1).T).view(np.int64).ravel()
+
+
+def pack_keys(keys: np.ndarray, ids: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """Ascending keys and their documents, one row for each range of keys: steps between keys, ids above the least one.
+
+    The same key is in the same bucket in every task.
+    """
+    bucket = (keys // np.uint64((1 << 64) // buckets + 1)).astype(np.int64)
+    begins = np.flatnonzero(np.diff(bucket, prepend=-1))
+    least = int(ids.min()) if len(ids) else 0
+    parts = [(keys[a:b], ids[a:b]) for a, b in zip(begins, [*begins[1:], len(keys)])]
+    return _packed(np.full(len(parts), least), bucket[begins], keys=[to_planes(np.diff(k, prepend=np.uint64(0))) for k, _ in parts],
+                   owners=[to_planes(i - least) for _, i in parts])
+
+
+def _packed(ids, bucket: np.ndarray, **values) -> pa.RecordBatch:
+    kinds = {"size": pa.int32(), "other": pa.int64(), "keys": pa.binary(), "owners": pa.binary()}
+    columns = [pa.array(values[n], k) if n in values else pa.nulls(len(ids), k) for n, k in kinds.items()]
+    return pa.RecordBatch.from_arrays([pa.array(bucket, pa.int32()), ids if isinstance(ids, pa.Array) else pa.array(ids, pa.int64()), *columns], ["bucket", "id", *kinds])
+
+
 def _rows(ids, sizes, key=None, other=None) -> pa.RecordBatch:
     def column(values, kind):
-        return pa.nulls(len(ids), kind) if values is None else pa.array(values, kind)
+        return pa.nulls(len(ids), kind) if values is None else values if isinstance(values, pa.Array) else pa.array(values, kind)
 
-    if key is None:  # any task will do
-        key = mix(np.arange(len(ids), dtype=np.uint64)).view(np.int64)
+    if key is None:  # any place will do
+        key = np.zeros(len(ids), dtype=np.int64)
     return pa.RecordBatch.from_arrays([ids if isinstance(ids, pa.Array) else pa.array(ids), column(sizes, pa.int32()), column(key, pa.int64()),
                                        column(other, pa.int64())], ["id", "size", "key", "other"])
 

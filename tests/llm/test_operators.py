@@ -10,6 +10,8 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from linref.llm import bytebpe, dedup, graph, language, mixing, perspectives, pii, quality, sharding, similarity, tokenfiles
@@ -317,3 +319,16 @@ def test_copies_are_dropped_by_row(spark, stage):
     found = stage(spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3))
     assert found.columns == ["doc_id", "text"]
     assert Counter(map(tuple, found.collect())) == Counter([(1, a), (None, b), (2, c), (3, d), (None, e)])
+
+
+@given(st.lists(st.tuples(st.integers(0, 2 ** 64 - 1), st.integers(-1, 2 ** 62)), unique_by=lambda t: t[0]), st.integers(2, 5000))
+def test_packed_keys_come_back_in_their_buckets(pairs, buckets):
+    pairs.sort()
+    keys, ids = np.array([k for k, _ in pairs], dtype=np.uint64), np.array([i for _, i in pairs], dtype=np.int64)
+    found, places = [], []
+    for row in similarity.pack_keys(keys, ids, buckets).to_pylist():
+        back = np.cumsum(similarity.from_planes(row["keys"]), dtype=np.int64).view(np.uint64).tolist()
+        found += zip(back, (similarity.from_planes(row["owners"]) + row["id"]).tolist())
+        places.append(row["bucket"])
+    assert found == pairs
+    assert places == sorted(set(places)) and all(0 <= b < buckets for b in places)
