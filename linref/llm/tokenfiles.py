@@ -100,10 +100,21 @@ def _tokenizer(path: str) -> WordTokenizer:
     return _TOKENIZERS[path]
 
 
+def least_hashes(rows: DataFrame, wanted: int) -> DataFrame:
+    """The rows with the least 64-bit hashes in ``order``, about four times as many as wanted.
+
+    So tasks send the driver about the same number of rows in all, however large the table is.
+    """
+    total = rows.count()
+    if total <= 4 * wanted:
+        return rows
+    return rows.where(F.col("order") < (4 * wanted << 64) // total - (1 << 63))
+
+
 def train_dictionary(docs: DataFrame, tokenizer_path: str, end_id: int, text: str = "text", id_column: str = "doc_id") -> bytes:
     """A zstandard dictionary from the id arrays of a fixed sample of short documents; empty if they are too few."""
-    short = docs.where(F.length(text).between(1, SAMPLE_CHARACTERS)).select(text, F.xxhash64(id_column).alias("order"))
-    sample = [r[0] for r in short.orderBy("order", text).limit(SAMPLE_DOCUMENTS).collect()]
+    short = docs.where(F.length(text).between(1, SAMPLE_CHARACTERS)).select(text, F.xxhash64(id_column, text).alias("order"))
+    sample = [r[0] for r in least_hashes(short, SAMPLE_DOCUMENTS).orderBy("order", text).limit(SAMPLE_DOCUMENTS).collect()]
     tail = array("I", [end_id]).tobytes()
     arrays = [_tokenizer(tokenizer_path).encode(t.encode()) + tail for t in sample]
     size = min(DICTIONARY_BYTES, sum(map(len, arrays)) // 10)

@@ -332,3 +332,11 @@ def test_packed_keys_come_back_in_their_buckets(pairs, buckets):
         places.append(row["bucket"])
     assert found == pairs
     assert places == sorted(set(places)) and all(0 <= b < buckets for b in places)
+
+
+@pytest.mark.parametrize("rows", [0, 300, 20_000])
+def test_dictionary_sample_does_not_grow_with_the_table(spark, rows):
+    table = spark.range(rows).select(F.xxhash64("id").alias("order"))
+    found = sorted(r.order for r in tokenfiles.least_hashes(table, 100).collect())
+    assert min(rows, 100) <= len(found) <= 600
+    assert found == sorted(r.order for r in table.collect())[:len(found)]
