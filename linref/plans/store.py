@@ -2,18 +2,19 @@
 
 Layout under ``root``::
 
-    v=<version>/extents   every extent identity with its deciding change (removals kept)
-    v=<version>/refs      (link, key) references of the live extents
-    v=<version>/index     key -> links, keys whose links all went away kept with an empty list
-    v=<version>/changes   the batch's net reference changes
-    _commits/<version>    written last; a version without it does not exist for readers
-
-A batch reads the latest committed version before it, recomputes only the links its records
-touch, writes a complete new version and then commits. A commit names the stream and its batch:
-re-running a committed batch returns its stored result, while a stream that counts its batches
-anew adds new versions. Re-running an uncommitted batch overwrites its partial files. So a stream using the
-store through ``foreachBatch`` is exactly once and readers always see a committed version.
-Each version is a full copy-on-write of the state (see the notes on bucketed rewrites).
+    v=<version>/extents/part=<n>   every extent identity with its deciding change (removals kept)
+    v=<version>/refs/part=<n>      (link, key) references of the live extents
+    v=<version>/index/part=<n>     key -> links, keys whose links all went away kept with an empty list
+    v=<version>/changes            the batch's net reference changes
+    _commits/<version>             written last; a version without it does not exist for readers
+
+The state is cut into parts: extents and references by the hash of their link, the index by the hash of its
+key. A batch reads and writes anew only the parts that its records touch. Its commit names, for every part, the
+version whose folder holds it, so untouched parts stay where they are and every version can be read.
+
+A commit also names the stream and its batch: re-running a committed batch returns its stored result, while a
+stream that counts its batches anew adds new versions. Re-running an uncommitted batch overwrites its partial
+files. So a stream using the store through ``foreachBatch`` is exactly once and readers always see a committed version.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from __future__ import annotations
 import json
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.keys import KEY_PARTS, key_format
@@ -37,13 +38,24 @@ _REFS_DDL = ("link_id bigint, reference string, category string, phase string, r
 _INDEX_DDL = ("reference string, category string, phase string, road_number int, section int, "
               "subsection int, link_ids array<bigint>, link_count int")
 _CHANGES_DDL = _REFS_DDL + ", removed boolean"
+_LAYOUT_DDL = "parts int, extents map<string,int>, refs map<string,int>, index map<string,int>"
+#: Columns whose hash gives a row's part, for each table that is kept in parts.
+_PART_KEYS = {"extents": ["link_id"], "refs": ["link_id"], "index": KEY_PARTS}
+_DDL = {"extents": _EXTENT_STATE_DDL, "refs": _REFS_DDL, "index": _INDEX_DDL}
+
+#: Parts of a new store. A store for billions of extents takes some thousands, so that small batches stay cheap.
+PARTS = 16
 
 
 class IndexStore:
-    """Versioned index state in a folder (local path or any Hadoop file system URI)."""
+    """Versioned index state in a folder (local path or any Hadoop file system URI).
+
+    ``parts`` counts for a new store; one that has versions keeps the number it began with.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, parts: int = PARTS):
         self.spark = spark
+        self.parts = parts
         self.root = root.rstrip("/")
         jvm = spark.sparkContext._jvm
         self._path = jvm.org.apache.hadoop.fs.Path(self.root)
@@ -85,14 +97,41 @@ class IndexStore:
     def table_path(self, table: str, version: int) -> str:
         return f"{self.root}/v={version}/{table}"
 
+    def layout(self, version: int | None) -> dict:
+        """The number of parts, and for each table the version whose folder holds each part."""
+        if version is None:
+            return {"parts": self.parts, "extents": {}, "refs": {}, "index": {}}
+        row = self.spark.read.schema(_LAYOUT_DDL).json(f"{self.root}/_commits/{version}").first()
+        return {"parts": row["parts"]} | {t: {int(p): v for p, v in row[t].items()} for t in _PART_KEYS}
+
+    def _read_parts(self, table: str, places: dict[int, int]) -> DataFrame:
+        if not places:
+            return self.spark.createDataFrame([], _DDL[table])
+        return self.spark.read.schema(_DDL[table]).parquet(*[f"{self.table_path(table, v)}/part={p}" for p, v in places.items()])
+
+    def _write_parts(self, table: str, rows: DataFrame, version: int, parts: int) -> dict[int, int]:
+        """Write rows by part into the version's folder; return where the parts that got rows now are."""
+        path = self.table_path(table, version)
+        (rows.withColumn("part", _part(table, parts)).hint("rebalance", F.col("part"))
+         .write.mode("overwrite").partitionBy("part").parquet(path))
+        names = [s.getPath().getName() for s in self._fs.listStatus(self._jvm.org.apache.hadoop.fs.Path(path))]
+        return {int(n.removeprefix("part=")): version for n in names if n.startswith("part=")}
+
     def read(self, table: str, version: int | None = None) -> DataFrame:
         """A table of a committed version (the latest by default); empty before the first."""
         v = self.latest() if version is None else version
-        ddl = {"extents": _EXTENT_STATE_DDL, "refs": _REFS_DDL, "index": _INDEX_DDL,
-               "changes": _CHANGES_DDL}[table]
+        if table in _PART_KEYS:
+            return self._read_parts(table, self.layout(v)[table])
         if v is None:
-            return self.spark.createDataFrame([], ddl)
-        return self.spark.read.schema(ddl).parquet(self.table_path(table, v))
+            return self.spark.createDataFrame([], _CHANGES_DDL)
+        return self.spark.read.schema(_CHANGES_DDL).parquet(self.table_path(table, v))
+
+    def all_changes(self) -> DataFrame:
+        """The net reference changes of every committed version, with that version as ``v``."""
+        paths = [self.table_path("changes", v) for v in self.committed()]
+        if not paths:
+            return self.spark.createDataFrame([], _CHANGES_DDL + ", v int")
+        return self.spark.read.schema(_CHANGES_DDL + ", v int").option("basePath", self.root).parquet(*paths)
 
     def live_extents(self, version: int | None = None) -> DataFrame:
         return self.read("extents", version).filter(F.col("code") % 2 == 1).drop("code")
@@ -110,42 +149,69 @@ class IndexStore:
         batch = (extent_diff(good, with_props_key=True)
                  .filter(F.col("type_id").isin(ROAD_SYSTEM_TYPE, SECTION_TYPE))
                  .groupBy(*IDENTITY).agg(F.max(code).alias("code")))
-        old = self.read("extents", prev)
         v = 0 if prev is None else prev + 1
-        # The batch's touched links and merged extent state are written first; everything after
-        # reads those files instead of decoding the batch again.
+        before = self.layout(prev)
+        parts = before["parts"]
+        # The batch's extents are written first; everything after reads those files instead of decoding the batch again.
         batch.write.mode("overwrite").parquet(self.table_path("batch_extents", v))
         rejects.write.mode("overwrite").parquet(self.table_path("quarantine", v))
         batch = self.spark.read.schema(_EXTENT_STATE_DDL).parquet(self.table_path("batch_extents", v))
         touched = batch.select("link_id").distinct()
-        merged = (old.join(touched, "link_id", "left_semi").unionByName(batch)
+        link_parts = _touched_parts("extents", batch, parts)
+
+        merged = (self._read_parts("extents", _only(before["extents"], link_parts)).unionByName(batch)
                   .groupBy(*IDENTITY).agg(F.max("code").alias("code")))
-        new_extents = old.join(touched, "link_id", "left_anti").unionByName(merged)
-        new_extents.write.mode("overwrite").parquet(self.table_path("extents", v))
-        extents_v = self.spark.read.schema(_EXTENT_STATE_DDL).parquet(self.table_path("extents", v))
-        live_touched = (extents_v.join(touched, "link_id", "left_semi")
-                        .filter(F.col("code") % 2 == 1).drop("code"))
-        new_refs_touched, _ = link_references(live_touched)
-        old_refs = self.read("refs", prev)
-        changes = reference_changes(old_refs.join(touched, "link_id", "left_semi"), new_refs_touched)
-        new_refs = old_refs.join(touched, "link_id", "left_anti").unionByName(new_refs_touched)
-        new_refs.write.mode("overwrite").parquet(self.table_path("refs", v))
+        extents = self._write_parts("extents", merged, v, parts)
+        live = self._read_parts("extents", extents).join(touched, "link_id", "left_semi").filter(F.col("code") % 2 == 1).drop("code")
+        old_refs = self._read_parts("refs", _only(before["refs"], link_parts))
+        changes = reference_changes(old_refs.join(touched, "link_id", "left_semi"), link_references(live)[0])
         changes.write.mode("overwrite").parquet(self.table_path("changes", v))
-        stored_changes = self.spark.read.schema(_CHANGES_DDL).parquet(self.table_path("changes", v))
-        refs_v = self.spark.read.schema(_REFS_DDL).parquet(self.table_path("refs", v))
-        keys_touched = stored_changes.select(*KEY_PARTS).distinct()
-        recomputed = (keys_touched.join(refs_v.join(keys_touched, KEY_PARTS, "left_semi"), KEY_PARTS, "left")
-                      .groupBy(*KEY_PARTS)
-                      .agg(F.array_sort(F.collect_set("link_id")).alias("link_ids")))
-        recomputed = recomputed.select(key_format().alias("reference"), *KEY_PARTS, "link_ids",
-                                       F.size("link_ids").alias("link_count"))
-        old_index = self.read("index", prev)
-        new_index = old_index.join(keys_touched, KEY_PARTS, "left_anti").unionByName(recomputed)
-        new_index.write.mode("overwrite").parquet(self.table_path("index", v))
-        self._commit(v, {"version": v, "stream": stream, "batch_id": batch_id, "previous": prev,
+        changes = self.read("changes", v)
+
+        # References and index follow from the stored changes, so that the extents are joined only once.
+        removed, added = changes.filter("removed"), changes.filter("not removed").drop("removed")
+        changed_parts = _touched_parts("refs", changes, parts)
+        new_refs = (self._read_parts("refs", _only(before["refs"], changed_parts))
+                    .join(removed, ["link_id", *KEY_PARTS], "left_anti").unionByName(added))
+        refs = self._write_parts("refs", new_refs, v, parts)
+        key_parts = _touched_parts("index", changes, parts)
+        index = self._write_parts("index", _change_links(self._read_parts("index", _only(before["index"], key_parts)), changes), v, parts)
+
+        after = {"extents": _replace(before["extents"], link_parts, extents), "refs": _replace(before["refs"], changed_parts, refs),
+                 "index": _replace(before["index"], key_parts, index)}
+        self._commit(v, {"version": v, "stream": stream, "batch_id": batch_id, "previous": prev, "parts": parts, **after,
                          "committed_at": datetime.now(timezone.utc).isoformat()})
-        return stored_changes
+        return changes
 
     def index(self, version: int | None = None, include_empty: bool = False) -> DataFrame:
         idx = self.read("index", version)
         return idx if include_empty else idx.filter(F.col("link_count") > 0)
+
+
+def _part(table: str, parts: int) -> Column:
+    return F.pmod(F.xxhash64(*_PART_KEYS[table]), F.lit(parts)).cast("int")
+
+
+def _touched_parts(table: str, rows: DataFrame, parts: int) -> set[int]:
+    """The parts of a table that hold the links or keys of ``rows``: at most ``parts`` numbers."""
+    return {r["part"] for r in rows.select(_part(table, parts).alias("part")).distinct().collect()}
+
+
+def _only(places: dict[int, int], parts: set[int]) -> dict[int, int]:
+    return {p: v for p, v in places.items() if p in parts}
+
+
+def _replace(before: dict[int, int], touched: set[int], written: dict[int, int]) -> dict[int, int]:
+    """Where each part is after a batch. A touched part without rows has no folder any more."""
+    return {p: v for p, v in before.items() if p not in touched} | written
+
+
+def _change_links(index: DataFrame, changes: DataFrame) -> DataFrame:
+    """Index rows after the net changes of their keys; a key that loses its last link stays with an empty list."""
+    by_key = changes.groupBy(*KEY_PARTS).agg(F.collect_list(F.when(F.col("removed"), F.col("link_id"))).alias("removed"),
+                                             F.collect_list(F.when(~F.col("removed"), F.col("link_id"))).alias("added"))
+    none = F.array().cast("array<bigint>")
+    kept = F.array_except(F.coalesce("link_ids", none), F.coalesce("removed", none))
+    links = F.array_sort(F.array_union(kept, F.coalesce("added", none)))
+    return (index.select(*KEY_PARTS, "link_ids").join(by_key, KEY_PARTS, "full_outer").withColumn("link_ids", links)
+            .select(key_format().alias("reference"), *KEY_PARTS, "link_ids", F.size("link_ids").alias("link_count")))
