@@ -275,6 +275,33 @@ def test_similar_documents_equal_all_pairs(spark, docs, empty, monkeypatch, widt
         assert similarity.similar_documents(empty).collect() == []
 
 
+def test_only_texts_that_may_be_similar_are_compared(spark, monkeypatch):
+    """Texts that share a passage meet as candidates, but their bits tell them apart before the texts are sent."""
+    rng, passage = np.random.default_rng(3), [f"p{i}" for i in range(60)]
+    texts = [" ".join(passage + [f"v{x}" for x in rng.integers(0, 10 ** 6, 90)]) for _ in range(60)]
+    table = spark.createDataFrame([*enumerate(texts), (100, texts[7] + " end")], "doc_id bigint, text string").repartition(3)
+    compared, connect = [], similarity.connect_groups
+
+    def count(members, link):
+        compared.append(members.count())
+        return connect(members, link)
+
+    monkeypatch.setattr(similarity, "connect_groups", count)
+    found = {r["doc_id"]: r["component_id"] for r in similarity.similar_documents(table).collect()}
+    assert found == {**{i: i for i in range(60)}, 100: 7}
+    assert compared[0] > compared[1] == 2
+
+
+@given(st.lists(st.tuples(st.integers(0, 30), st.integers(0, 30)), max_size=40))
+def test_stars_connect_what_links_connect(links):
+    low, high = graph.stars(*np.array(links, dtype=np.int64).reshape(-1, 2).T)
+    name = {x: x for link in links for x in link}
+    for _ in links:
+        for a, b in links:
+            name[a] = name[b] = min(name[a], name[b])
+    assert dict(zip(high.tolist(), low.tolist(), strict=True)) == {x: c for x, c in name.items() if x != c}
+
+
 def test_components_of_chains_and_hubs(spark):
     links = [(i, i + 1) for i in range(100, 130)] + [(7, i) for i in range(200, 260)] + [(5, 5), (1, None)]
     found = dict(graph.connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect())
