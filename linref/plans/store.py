@@ -144,12 +144,14 @@ class IndexStore:
         if done is not None:
             return self.read("changes", done)
         prev = self.latest()
-        good, rejects = split_rejects(decode_deltas(distinct_records(records)))
+        v = 0 if prev is None else prev + 1
+        # The batch is decoded once and written; its extents and its rejects are read from there.
+        decode_deltas(distinct_records(records)).write.mode("overwrite").option("compression", "zstd").parquet(self.table_path("decoded", v))
+        good, rejects = split_rejects(self.spark.read.parquet(self.table_path("decoded", v)))
         code = F.col("offset") * 2 + F.when(F.col("removed"), 0).otherwise(1)
         batch = (extent_diff(good, with_props_key=True)
                  .filter(F.col("type_id").isin(ROAD_SYSTEM_TYPE, SECTION_TYPE))
                  .groupBy(*IDENTITY).agg(F.max(code).alias("code")))
-        v = 0 if prev is None else prev + 1
         before = self.layout(prev)
         parts = before["parts"]
         # The batch's extents are written first; everything after reads those files instead of decoding the batch again.

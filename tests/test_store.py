@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from helpers import EV6, index_of, obj, records, sec
+from linref.plans.index import index_pipeline, write_build
 from linref.plans.store import IndexStore
 from linref.session import new_work_dir
 
@@ -60,3 +63,23 @@ def test_a_stopped_batch_is_written_anew(spark):
     for _ in range(2):  # the second run finds the batch committed
         assert [(r["link_id"], r["removed"]) for r in store.apply_batch(feed.filter("offset = 2"), 1).collect()] == [(2, True)]
     assert store.committed() == [0, 1] and index_of(store.index()) == {KEY: [1]}
+
+
+def test_a_feed_is_decoded_once(spark):
+    """References, quarantine and index come from one reading of the records."""
+    feed = records(spark, [(None, obj(1, 915, EV6, 1, 2)), (None, obj(2, 916, sec(), 1, 2)), (None, obj(3, 916, sec(), 3))])
+
+    def counted():
+        reads = spark.sparkContext.accumulator(0)
+
+        def seen(value):
+            reads.add(1)
+            return value
+        return feed.withColumn("value", F.udf(seen, "string").asNondeterministic()("value")), reads
+
+    found, reads = counted()
+    IndexStore(spark, new_work_dir(spark, "once")).apply_batch(found, 0)
+    assert reads.value == 3
+    found, reads = counted()
+    write_build(index_pipeline(found, stage=True, stage_decoded=True), new_work_dir(spark, "once"))
+    assert reads.value == 3
