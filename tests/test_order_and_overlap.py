@@ -77,3 +77,12 @@ def test_replay_follows_offsets_and_shows_both_sides_of_an_edit(spark):
     late = feed.withColumn("record_time", F.when(F.col("offset") == 1, F.lit("2030-01-01").cast("timestamp")).otherwise(F.col("record_time")))
     found = sorted((r["offset"], not r["removed"]) for r in reference_change_replay(late).collect())
     assert found == [(1, True), (2, False), (2, True), (3, False)]
+
+
+def test_replay_in_slices_gives_the_same_changes_and_shuffles_no_pairs(spark, small):
+    feed = spark.read.parquet(f"{small}/delta_records.parquet")
+    whole, sliced = reference_change_replay(feed, slice_rows=1 << 40), reference_change_replay(feed, slice_rows=5)
+    rows = sorted(map(tuple, sliced.collect()))
+    assert rows and rows == sorted(map(tuple, whole.collect()))
+    after_join = sliced._jdf.queryExecution().executedPlan().toString().split("SortMergeJoin")[0]
+    assert "Window" in after_join and "Exchange" not in after_join
