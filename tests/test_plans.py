@@ -20,3 +20,13 @@ def test_no_cartesian_or_python(spark, small, name):
 def test_offsets_scan_reads_three_columns(spark, small):
     plan = jobs.topic_end_offsets(spark, small)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<topic:string,partition:int,offset:bigint>" in plan
+
+
+@pytest.mark.parametrize("name", ["link_key_sets", "reference_changes"])
+def test_key_parts_are_read_once(spark, small, name):
+    """The overlap join reads its sides several times; the key parts are written before it."""
+    assert "map_from_entries" not in getattr(jobs, name)(spark, small)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_key_parts_of_the_daily_index_are_read_once(spark, small):
+    assert "map_from_entries" not in jobs.reference_index(spark, small)._jdf.queryExecution().executedPlan().toString()
