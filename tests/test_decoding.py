@@ -7,6 +7,7 @@ from linref.operators.deltas import decode_deltas
 
 def test_only_one_whole_object_decodes(spark):
     good = '{"before":null,"after":null}'
+    # The broken values are made up for this test.
     values = {f" \n{good}\t\n": None, f"{good} x": "malformed", f"x{good}": "malformed", f"{good}{{}}": "malformed", f"[{good}]": "malformed",
               good[:-1]: "malformed", "}{": "malformed", '{"before":null,"before":null}': "missing_field", '{"after":null}': "missing_field"}
     found = decode_deltas(spark.createDataFrame(list(zip(values, values)), "value string, given string")).collect()
