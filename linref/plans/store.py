@@ -26,13 +26,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.keys import KEY_PARTS, key_format
-from ..operators.deltas import decode_deltas, distinct_records, split_rejects
+from ..operators.deltas import RECORD_KEY, decode_deltas, distinct_records
 from ..operators.extents import IDENTITY, extent_diff
 from ..operators.references import link_references, reference_changes
 from ..schemas import ROAD_SYSTEM_TYPE, SECTION_TYPE
 
 _EXTENT_STATE_DDL = ("link_id bigint, type_id int, object_id bigint, placement_index int, start_pos double, "
                      "end_pos double, props_key array<struct<key:int,value:string>>, code bigint")
+_BATCH_DDL = (_EXTENT_STATE_DDL + ", reject struct<topic:string,partition:int,offset:bigint,record_key:bigint,reason:string,"
+              "record_time:timestamp>")
 _REFS_DDL = ("link_id bigint, reference string, category string, phase string, road_number int, "
              "section int, subsection int")
 _INDEX_DDL = ("reference string, category string, phase string, road_number int, section int, "
@@ -145,24 +147,21 @@ class IndexStore:
             return self.read("changes", done)
         prev = self.latest()
         v = 0 if prev is None else prev + 1
-        # The batch is decoded once and written; its extents and its rejects are read from there.
-        decode_deltas(distinct_records(records)).write.mode("overwrite").option("compression", "zstd").parquet(self.table_path("decoded", v))
-        good, rejects = split_rejects(self.spark.read.parquet(self.table_path("decoded", v)))
-        code = F.col("offset") * 2 + F.when(F.col("removed"), 0).otherwise(1)
-        batch = (extent_diff(good, with_props_key=True)
-                 .filter(F.col("type_id").isin(ROAD_SYSTEM_TYPE, SECTION_TYPE))
-                 .groupBy(*IDENTITY).agg(F.max(code).alias("code")))
         before = self.layout(prev)
         parts = before["parts"]
-        # The batch's extents are written first; everything after reads those files instead of decoding the batch again.
-        batch.write.mode("overwrite").parquet(self.table_path("batch_extents", v))
-        rejects.write.mode("overwrite").parquet(self.table_path("quarantine", v))
-        batch = self.spark.read.schema(_EXTENT_STATE_DDL).parquet(self.table_path("batch_extents", v))
+        # One pass decodes the records and leaves the deciding change of each extent, and beside them the rejected records.
+        # Everything after reads that table.
+        _batch_extents(decode_deltas(distinct_records(records))).write.mode("overwrite").parquet(self.table_path("batch", v))
+        read = self.spark.read.schema(_BATCH_DDL).parquet(self.table_path("batch", v))
+        read.filter("reject is not null").select("reject.*").write.mode("overwrite").parquet(self.table_path("quarantine", v))
+        batch = read.filter("reject is null").drop("reject")
         touched = batch.select("link_id").distinct()
         link_parts = _touched_parts("extents", batch, parts)
 
-        merged = (self._read_parts("extents", _only(before["extents"], link_parts)).unionByName(batch)
-                  .groupBy(*IDENTITY).agg(F.max("code").alias("code")))
+        # A batch has each extent once, so only parts with earlier extents need merging.
+        earlier = _only(before["extents"], link_parts)
+        merged = batch if not earlier else (self._read_parts("extents", earlier).unionByName(batch)
+                                            .groupBy(*IDENTITY).agg(F.max("code").alias("code")))
         extents = self._write_parts("extents", merged, v, parts)
         live = self._read_parts("extents", extents).join(touched, "link_id", "left_semi").filter(F.col("code") % 2 == 1).drop("code")
         old_refs = self._read_parts("refs", _only(before["refs"], link_parts))
@@ -190,6 +189,15 @@ class IndexStore:
         return idx if include_empty else idx.filter(F.col("link_count") > 0)
 
 
+def _batch_extents(decoded: DataFrame) -> DataFrame:
+    """The deciding change of each road-system and section extent in decoded records, and a row for each record with a reason."""
+    code = F.col("offset") * 2 + F.when(F.col("removed"), 0).otherwise(1)
+    reject = F.when(F.col("reason").isNotNull(), F.struct(*RECORD_KEY, "record_key", "reason", "record_time"))
+    diff = extent_diff(decoded.withColumn("reject", reject), ["offset", "reject"], with_props_key=True, keep="reject")
+    return (diff.filter(F.col("type_id").isin(ROAD_SYSTEM_TYPE, SECTION_TYPE) | F.col("reject").isNotNull())
+            .groupBy(*IDENTITY, "reject").agg(F.max(code).alias("code")))
+
+
 def _part(table: str, parts: int) -> Column:
     return F.pmod(F.xxhash64(*_PART_KEYS[table]), F.lit(parts)).cast("int")
 

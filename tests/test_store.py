@@ -83,3 +83,17 @@ def test_a_feed_is_decoded_once(spark):
     found, reads = counted()
     write_build(index_pipeline(found, stage=True, stage_decoded=True), new_work_dir(spark, "once"))
     assert reads.value == 3
+
+
+def test_a_batch_keeps_its_extents_and_rejects_only(spark):
+    """One pass over the records leaves what the later steps need, not a decoded copy of the whole feed."""
+    feed = records(spark, [(None, obj(1, 915, EV6, 1)), (None, obj(2, 916, sec(), 1)), (None, obj(3, 915, EV6, 2)), (None, obj(4, 105, {}, 5))])
+    # The cut-short record is made up for this test.
+    feed = feed.withColumn("value", F.when(F.col("offset") == 2, "{").otherwise(F.col("value")))
+    store = IndexStore(spark, new_work_dir(spark, "batch"))
+    store.apply_batch(feed.unionByName(feed), 0)
+    written = {s.getPath().getName() for s in store._fs.listStatus(store._p("v=0"))}
+    assert written == {"batch", "quarantine", "extents", "refs", "index", "changes"}
+    rejected = spark.read.parquet(store.table_path("quarantine", 0)).collect()
+    assert [(r["topic"], r["offset"], r["record_key"], r["reason"]) for r in rejected] == [("objects-915", 2, 3, "malformed")]
+    assert index_of(store.index()) == {KEY: [1]} and store.live_extents().count() == 2
