@@ -94,7 +94,7 @@ def register_to_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     write_delta_feed(to_delta_records(good, types), f"{path}/feed")
     deltas.filter("reason is not null").select("type_id", "object_id", "seq", "reason").write.parquet(f"{path}/quarantine/deltas")
     diff = extent_diff(good.withColumnRenamed("seq", "offset"), ["offset"], with_props_key=True)
-    references, pairs = link_references(stage_table(live_extents(fold_extents(diff)), "extent-state"))
+    references, pairs = link_references(stage_table(live_extents(fold_extents(diff)), "extent-state"), stage=True)
     pairs.write.parquet(f"{path}/quarantine/pairs")
     write_index(build_index(references), f"{path}/index")
     return spark.read.parquet(f"{path}/index").orderBy(*key_order_columns())

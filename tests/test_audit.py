@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from datetime import datetime
 
 import pytest
 
 import brute
 from helpers import EV6, index_of, obj, records, sec
 from linref.operators.deltas import delta_source
+from linref.operators.references import build_index
 from linref.plans import audit, jobs
+from linref.schemas import EVENT, SNAPSHOT_OBJECT
 from linref.sources.tables import read_table
 
 PARTS = {915: [(11276, brute.CATS), (11278, brute.PHASES), (11277, None)], 916: [(11281, None), (11284, None)]}
@@ -84,3 +87,22 @@ def test_register_to_index(spark, data_root, folder):
                 best[key] = (r["seq"], x in sides[1], x)
     index = brute.index(brute.link_references([x for _, live, x in best.values() if live]))
     assert index_of(audit.register_to_index(spark, tables)) == {brute.key_text(k): v for k, v in index.items()}
+
+
+def test_the_register_job_joins_its_extents_once(spark, tmp_path, monkeypatch):
+    """The index and the rejected pairs are read from one written overlap join."""
+    def row(object_id, type_id, props):
+        return (object_id, 1, type_id, datetime(2024, 1, 1), None, {k: ("integer", v) for k, v in props.items()},
+                ("lines", [(7, 0.0, 1.0, None, None, None)], None))
+    tables = {"road_objects": ([row(1, 915, EV6), row(2, 916, sec()), row(3, 916, sec("x"))], SNAPSHOT_OBJECT), "object_events": ([], EVENT),
+              "feed_types": ([(t, str(t), f"objects-{t}", True) for t in (915, 916)], "type_id int, name string, topic string, enabled boolean")}
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    plans = []
+
+    def build(references):
+        plans.append(references._jdf.queryExecution().executedPlan().toString())
+        return build_index(references)
+    monkeypatch.setattr(audit, "build_index", build)
+    assert index_of(audit.register_to_index(spark, str(tmp_path))) == {"EV6 S1D1": [7]}
+    assert len(plans) == 1 and "Join" not in plans[0]
