@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -13,7 +14,10 @@ SLICE_BYTES = 4 << 20
 
 def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
                 limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches into slices of at most ``limit`` bytes in ``column`` (one row at least)."""
+    """Cut batches into slices of at most ``limit`` bytes in ``column`` (one row at least).
+
+    After each batch the memory that its work has freed is given back.
+    """
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -25,6 +29,17 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
                 start, held = i, 0
             held += n
         yield batch.slice(start)
+        release_memory()
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system.
+
+    Spark keeps worker processes for later steps, and an executor has room for only a few that hold on to what they no longer use.
+    """
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # only glibc has it, and needs it
+        trim(0)
 
 
 def utf8(column: pa.Array) -> list[bytes]:

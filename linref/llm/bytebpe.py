@@ -15,7 +15,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linref.llm.arrow import bound_batches, text_slices, utf8
+from linref.llm.arrow import bound_batches, release_memory, text_slices, utf8
 
 # The split pattern of the vocabulary, with \s written out as the Unicode white space characters.
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -23,8 +23,8 @@ SPLIT = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_SPA
 _TO_SPACE = bytes.maketrans(b"\t\n\x0b\x0c\r", b"     ")
 #: First bytes of the white space characters beyond ASCII.
 _WIDE_SPACE = (b"\xc2\x85", b"\xc2\xa0", b"\xe1\x9a\x80", b"\xe2\x80", b"\xe2\x81\x9f", b"\xe3\x80\x80")
-#: Different words that a task remembers between batches.
-MEMORY_WORDS = 500_000
+#: Different words that are remembered between batches, and by a worker process between tasks, when other steps need its memory.
+MEMORY_WORDS, WAITING_WORDS = 500_000, 100_000
 #: Bytes of text whose new words are replayed together; a merge costs the same for few places as for many.
 REPLAY_BYTES = 8 << 20
 
@@ -39,16 +39,19 @@ class Vocabulary:
         self.spelled = [b""] * (max(ranks.values()) + 1)
         for token, rank in ranks.items():
             self.spelled[rank] = token
-        self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int64)
+        self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int32)
         pairs = sorted((ranks[t[:i]] << 20 | ranks[t[i:]], r) for t, r in ranks.items() for i in range(1, len(t))
                        if t[:i] in ranks and t[i:] in ranks)
         self.keys, self.joined = (np.array(x, dtype=np.int64) for x in zip(*pairs))
 
     def rank_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of each joined pair, or NONE; a negative token joins with nothing."""
-        key = (left << 20) + right
-        at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
-        return np.where(self.keys[at] == key, self.joined[at], self.NONE)
+        found = np.empty(len(left), dtype=np.int32)
+        for i in range(0, len(left), 1 << 16):  # piece by piece, so that the steps between need little memory
+            key = (left[i:i + (1 << 16)].astype(np.int64) << 20) + right[i:i + (1 << 16)]
+            at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
+            found[i:i + (1 << 16)] = np.where(self.keys[at] == key, self.joined[at], self.NONE)
+        return found
 
 
 def merge_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
@@ -74,17 +77,18 @@ def replay_merges(words: list[bytes], vocabulary: Vocabulary) -> list[list[int]]
     none = vocabulary.NONE
     lengths = np.array([len(w) for w in words])
     ends = np.cumsum(lengths + 1) - 1
-    token = np.full(ends[-1] + 1, -1, dtype=np.int64)
+    token = np.full(ends[-1] + 1, -1, dtype=np.int32)
     inside = np.ones(len(token), dtype=bool)
     inside[ends] = False
     token[inside] = vocabulary.byte_ids[np.frombuffer(b"".join(words), dtype=np.uint8)]
-    after, before = np.arange(1, len(token) + 1), np.arange(-1, len(token) - 1)
-    pair = np.append(vocabulary.rank_of(token[:-1], token[1:]), none)
-
-    order = np.argsort(pair, kind="stable")
-    ranks, starts = np.unique(pair[order], return_index=True)
-    first = dict(zip(ranks.tolist(), zip(starts.tolist(), [*starts[1:].tolist(), len(order)])))
-    first.pop(none, None)
+    after, before = np.arange(1, len(token) + 1, dtype=np.int32), np.arange(-1, len(token) - 1, dtype=np.int32)
+    pair = np.append(vocabulary.rank_of(token[:-1], token[1:]), np.int32(none))
+
+    order = np.flatnonzero(pair < none).astype(np.int32)
+    order = order[np.argsort(pair[order], kind="stable")]
+    ranks = pair[order]
+    starts = np.flatnonzero(np.diff(ranks, prepend=-1))
+    first = dict(zip(ranks[starts].tolist(), zip(starts.tolist(), [*starts[1:].tolist(), len(order)])))
     entered: dict[int, list[int]] = {}
     queue, alone = list(first), []
     while queue:
@@ -157,9 +161,7 @@ class Encoder:
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         """Ids of each text as 32-bit integers."""
-        if len(self.spaced) + len(self.pieces) > MEMORY_WORDS:
-            self.spaced.clear()
-            self.pieces.clear()
+        self.forget(MEMORY_WORDS)
         new: set[bytes] = set()
         heads: list[list[bytes]] = []
         for text in texts:
@@ -177,6 +179,11 @@ class Encoder:
             found.append(np.frombuffer(b"".join([*map(piece, head), *map(self.spaced.__getitem__, rest)]), dtype="<i4"))
         return found
 
+    def forget(self, most: int) -> None:
+        """Forget all words if there are more than ``most``."""
+        if len(self.spaced) + len(self.pieces) > most:
+            self.spaced, self.pieces = {}, {}
+
     def _learn(self, pieces: set[bytes]) -> None:
         ranks = self.vocabulary.ranks
         words = [p for p in pieces if p not in ranks]
@@ -203,6 +210,8 @@ def encode_texts(docs: DataFrame, ranks_path: str, text: str = "text", out: str
             ends = np.cumsum([0, *map(len, ids)], dtype="int32")
             column = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
             yield pa.RecordBatch.from_arrays([*[batch[c] for c in names], column], [*names, out])
+        coder.forget(WAITING_WORDS)
+        release_memory()
 
     schema = docs.select(*names, F.array().cast("array<int>").alias(out)).schema
     return docs.mapInArrow(encode, schema)

@@ -10,12 +10,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linref.llm.arrow import bound_batches, text_slices
+from linref.llm.arrow import bound_batches, release_memory, text_slices
 
 DIMENSIONS = 1024
 #: Letters share this many random vectors; a to z have their own, vector 0 stands for what is between words.
 SYMBOLS = 128
 UNKNOWN = "und"
+#: Different n-grams whose vectors a task keeps.
+KEPT_VECTORS = 20_000
 
 
 @lru_cache(maxsize=1)
@@ -93,7 +95,8 @@ def identify_languages(docs: DataFrame, prototypes: dict[str, np.ndarray], text:
     names = [c for c in docs.columns if c not in ("lang_pred", "score")]
     labels = sorted(k for k, v in prototypes.items() if v.any())
     towards = np.array([prototypes[k] / np.linalg.norm(prototypes[k]) for k in labels], dtype=np.float32).reshape(len(labels), DIMENSIONS)
-    row_of, vectors = np.zeros(0, dtype=np.int32), np.zeros((0, DIMENSIONS), dtype=np.float32)
+    row_of = vectors = None
+    kept = 0
 
     def predict(t: str | None) -> tuple[str, float]:
         codes, n = count_ngrams(t or "")
@@ -108,26 +111,30 @@ def identify_languages(docs: DataFrame, prototypes: dict[str, np.ndarray], text:
         return labels[best], min(1.0, max(0.0, float(cosines[best])))
 
     def vectors_of(codes: np.ndarray) -> np.ndarray:
-        """Vectors of these n-grams; the first 20,000 different ones that a task meets are kept."""
-        nonlocal row_of, vectors
-        if not len(row_of):
-            row_of = np.full(SYMBOLS ** 3, -1, dtype=np.int32)
+        """Vectors of these n-grams; the first different ones that a task meets are kept."""
+        nonlocal row_of, vectors, kept
+        if row_of is None:
+            row_of, vectors, kept = np.full(SYMBOLS ** 3, -1, dtype=np.int32), np.empty((KEPT_VECTORS, DIMENSIONS), dtype=np.float32), 0
         if len(new := codes[row_of[codes] < 0]):
             made = ngram_vectors(new).astype(np.float32)
-            if len(vectors) + len(new) > 20_000:
+            if kept + len(new) > KEPT_VECTORS:
                 known = row_of[codes] >= 0
                 out = np.empty((len(codes), DIMENSIONS), dtype=np.float32)
                 out[known], out[~known] = vectors[row_of[codes[known]]], made
                 return out
-            row_of[new] = np.arange(len(vectors), len(vectors) + len(new))
-            vectors = np.concatenate([vectors, made])
+            row_of[new] = np.arange(kept, kept + len(new))
+            vectors[kept:kept + len(new)] = made
+            kept += len(new)
         return vectors[row_of[codes]]
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        nonlocal row_of, vectors
         for batch in text_slices(batches, text):
             found = [predict(t) for t in batch[text].to_pylist()]
             yield pa.RecordBatch.from_arrays([*[batch[c] for c in names], pa.array([x[0] for x in found], pa.string()),
                                               pa.array([x[1] for x in found], pa.float64())], [*names, "lang_pred", "score"])
+        row_of = vectors = None
+        release_memory()
 
     return docs.mapInArrow(identify, docs.select(*names, F.lit("").alias("lang_pred"), F.lit(0.0).alias("score")).schema)
 

@@ -7,6 +7,7 @@ import math
 import os
 import re
 import string
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -117,6 +118,18 @@ def test_byte_bpe_equals_the_greedy_encoder(docs, empty):
     assert bytebpe.encode_texts(empty, path).collect() == []
 
 
+def test_merging_many_words_takes_little_memory():
+    vocabulary_ = bytebpe.load_vocabulary(vocabulary("byte_bpe_50k.tiktoken"))
+    made = [hashlib.md5(str(i).encode()).hexdigest()[:9].encode() for i in range(50_000)]
+    tracemalloc.start()
+    try:
+        bytebpe.replay_merges(made, vocabulary_)
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert most < 70 * sum(map(len, made))
+
+
 def test_merges_of_all_words_together_equal_those_of_each_word():
     vocabulary_ = bytebpe.load_vocabulary(vocabulary("byte_bpe_50k.tiktoken"))
     rng = np.random.default_rng(4)
