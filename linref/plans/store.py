@@ -155,7 +155,6 @@ class IndexStore:
         read = self.spark.read.schema(_BATCH_DDL).parquet(self.table_path("batch", v))
         read.filter("reject is not null").select("reject.*").write.mode("overwrite").parquet(self.table_path("quarantine", v))
         batch = read.filter("reject is null").drop("reject")
-        touched = batch.select("link_id").distinct()
         link_parts = _touched_parts("extents", batch, parts)
 
         # A batch has each extent once, so only parts with earlier extents need merging.
@@ -163,9 +162,12 @@ class IndexStore:
         merged = batch if not earlier else (self._read_parts("extents", earlier).unionByName(batch)
                                             .groupBy(*IDENTITY).agg(F.max("code").alias("code")))
         extents = self._write_parts("extents", merged, v, parts)
-        live = self._read_parts("extents", extents).join(touched, "link_id", "left_semi").filter(F.col("code") % 2 == 1).drop("code")
+        live = self._read_parts("extents", extents).filter(F.col("code") % 2 == 1).drop("code")
         old_refs = self._read_parts("refs", _only(before["refs"], link_parts))
-        changes = reference_changes(old_refs.join(touched, "link_id", "left_semi"), link_references(live)[0])
+        if earlier:  # else the parts have no other links than the batch
+            touched = batch.select("link_id").distinct()
+            live, old_refs = (rows.join(touched, "link_id", "left_semi") for rows in (live, old_refs))
+        changes = reference_changes(old_refs, link_references(live)[0])
         changes.write.mode("overwrite").parquet(self.table_path("changes", v))
         changes = self.read("changes", v)
 

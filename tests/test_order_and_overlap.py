@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from helpers import EV6, obj, records, sec
 from linref.functions.keys import CATEGORY_ORDER, KEY_PARTS, PHASE_ORDER
 from linref.operators.lookup import range_scan
 from linref.operators.order import rank_in_order
-from linref.operators.references import overlap_join
+from linref.operators.references import link_references, overlap_join, widest_extents
 from linref.plans import jobs
 from linref.plans.replay import reference_change_replay
 
@@ -38,6 +41,23 @@ def test_range_bounds_can_be_negative(spark):
         range_scan(index, "EV6", "EV7 S0D0")
 
 
+@given(st.lists(st.tuples(st.sampled_from([915, 916]), st.integers(0, 1), *[st.sampled_from([0.0, 0.2, 0.5, 0.7, 1.0, math.nan])] * 2), min_size=30, max_size=40))
+@settings(max_examples=5, deadline=None, derandomize=True)
+def test_references_equal_all_pairs_of_extents_compared(spark, extents):
+    """Nested, equal, reversed, zero-length and NaN extents with few different keys on one link."""
+    rows = [(1, t, i, 0, a, b, [(11276, "19024"), (11277, str(k)), (11278, "19032")] if t == 915 else [(11281, str(k)), (11284, "1")])
+            for i, (t, k, a, b) in enumerate(extents)]
+    live = spark.createDataFrame(rows, "link_id long, type_id int, object_id long, placement_index int, start_pos double, end_pos double, "
+                                       "props_key array<struct<key:int,value:string>>")
+    found = {(r["road_number"], r["section"]) for r in link_references(live)[0].collect()}
+    assert found == {(k, m) for t, k, a, b in extents for u, m, c, d in extents if (t, u) == (915, 916) and a < d and c < b}
+
+
+def test_equal_keys_on_a_busy_link_are_joined_once(spark):
+    same = spark.range(5000).selectExpr("1L as link_id", "7 as section", "id / 1e4 as start_pos", "1 - id / 1e4 as end_pos")
+    assert [tuple(r) for r in widest_extents(same, ["section"]).collect()] == [(1, 7, 0.0, 1.0)]
+
+
 def test_busy_link_is_split_and_keeps_all_pairs(spark):
     left = spark.range(300).selectExpr("1L as link_id", "id", "0D as start_pos", "1D as end_pos")
     right = left.unionByName(left.limit(2).withColumn("link_id", F.lit(2).cast("long")))
