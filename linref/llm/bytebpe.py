@@ -26,7 +26,7 @@ _WIDE_SPACE = (b"\xc2\x85", b"\xc2\xa0", b"\xe1\x9a\x80", b"\xe2\x80", b"\xe2\x8
 #: Different words that are remembered between batches, and by a worker process between tasks, when other steps need its memory.
 MEMORY_WORDS, WAITING_WORDS = 500_000, 100_000
 #: Bytes of text whose new words are replayed together; a merge costs the same for few places as for many.
-REPLAY_BYTES = 8 << 20
+REPLAY_BYTES = 4 << 20
 
 
 class Vocabulary:
